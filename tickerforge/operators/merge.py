@@ -34,12 +34,12 @@ def merge_latest(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
     return latest_per_key(combined, keys, order_by)
 
 
-_FILL_DEFAULTS: dict[type, Column] = {
-    T.StringType: F.lit(""),
-    T.LongType: F.lit(0).cast("bigint"),
-    T.IntegerType: F.lit(0).cast("int"),
-    T.DoubleType: F.lit(0.0),
-}
+_FILL_DEFAULTS: dict[type, object] = {T.StringType: "", T.LongType: 0, T.IntegerType: 0, T.DoubleType: 0.0}
+
+
+def _default(dtype: T.DataType) -> Column:
+    value = _FILL_DEFAULTS.get(type(dtype))
+    return F.lit(value).cast(dtype)
 
 
 def sync_schema(stored: DataFrame, model: T.StructType) -> DataFrame:
@@ -56,8 +56,7 @@ def sync_schema(stored: DataFrame, model: T.StructType) -> DataFrame:
             c = F.col(f.name)
             cols.append((c if have[f.name] == f.dataType else c.cast(f.dataType)).alias(f.name))
         else:
-            default = _FILL_DEFAULTS.get(type(f.dataType), F.lit(None))
-            cols.append(default.cast(f.dataType).alias(f.name))
+            cols.append(_default(f.dataType).alias(f.name))
     return stored.select(*cols)
 
 

@@ -138,3 +138,29 @@ class TableStore:
         if cur is not None:
             return cur
         return self.write(name, self.spark.createDataFrame([], schema), version=0)
+
+    def write_set(self, name: str, tables: dict[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
+        """Write several tables as one version that becomes current only when all are written.
+
+        Each table goes to ``<version folder>/<table>``; the version's
+        ``_SUCCESS`` marker is created after the last table, so readers see
+        all of the set or none of it.
+        """
+        done = self._complete(name)
+        if version is None:
+            nums = self._all_numbers(name)
+            version = max(nums) + 1 if nums else 0
+        elif version in done:
+            return {t: self.spark.read.parquet(f"{done[version]}/{t}") for t in tables}
+        path = f"{self.table_dir(name)}/v{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex[:8]}"
+        for t, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{path}/{t}")
+        self._fs.create(self._Path(path, "_SUCCESS"), False).close()
+        return {t: self.spark.read.parquet(f"{path}/{t}") for t in tables}
+
+    def read_set(self, name: str, table: str, before: int | None = None) -> DataFrame | None:
+        """One table of the current (or last before ``before``) version of a set."""
+        v = self.current(name, before)
+        if v is None:
+            return None
+        return self.spark.read.parquet(f"{self._complete(name)[v]}/{table}")
