@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerforge.plans.extract import (basic_info_records, fundamentals_records, holder_records, price_records,
                                        rating_records)
@@ -40,6 +41,8 @@ LANDING = "landing"
 VIOLATIONS = "landing_violations"
 RUNS = "landing_runs"
 INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
+_TYPES = {"string": T.StringType, "int": T.IntegerType, "bigint": T.LongType, "double": T.DoubleType,
+          "date": T.DateType}
 _W = "__w"
 
 
@@ -250,35 +253,53 @@ def landing_store(spark: SparkSession, warehouse: str | None = None) -> TableSto
     return TableStore(spark, warehouse or fresh_folder(spark, "warehouse"))
 
 
-def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore) -> LandingLoad:
+def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore,
+                     version: int | None = None) -> LandingLoad:
     """Load all runs into the stored landing set and record the outcome.
 
     Violations are written first and the run outcomes are judged from the
     stored violations; the upserts then read the stored outcomes, so the
     checks run once however many tables are written.  The five tables are
     written as one set.  Everything returned is read back from the store.
+    With ``version`` (a micro-batch id) every write lands on that version and
+    the load starts from the landing set before it, so a replay is a no-op.
     """
     stored = None
-    if store.exists(LANDING):
-        stored = {name: store.read_set(LANDING, name) for name in ENTITIES}
+    if store.current(LANDING, version) is not None:
+        stored = {name: store.read_set(LANDING, name, version) for name in ENTITIES}
     records = run_records(payloads)
-    order = store.write(f"{RUNS}_order", run_order(payloads))
+    order = store.write(f"{RUNS}_order", run_order(payloads), version)
     bad = constraint_violations(records)
     fk = foreign_key_violations(records, order, bad, stored[BASIC_INFO.name] if stored else None)
     violations = store.write(VIOLATIONS, bad.select("run_id", "entity", "capture_id", "pos", "rule").unionByName(
-        fk.select("run_id", "entity", "capture_id", "pos", F.lit("foreign_key").alias("rule"))))
+        fk.select("run_id", "entity", "capture_id", "pos", F.lit("foreign_key").alias("rule"))), version)
     bad = violations.where(F.col("rule") != "foreign_key")
     fk = violations.where(F.col("rule") == "foreign_key")
-    runs = store.write(RUNS, judge_runs(order, bad, fk))
+    runs = store.write(RUNS, judge_runs(order, bad, fk), version)
     accepted = runs.where("accepted")
     tables = store.write_set(LANDING, {
         name: upsert(ENTITIES[name], records[name], accepted, stored.get(name) if stored else None)
-        for name in ENTITIES})
+        for name in ENTITIES}, version)
     return LandingLoad(tables, runs, bad, fk)
 
 
+def landing_schema(entity: Entity) -> T.StructType:
+    """The stored landing table: the landing columns plus the run that first inserted each key."""
+    fields = [T.StructField(n, _TYPES[t](), n != "id") for n, t in entity.landing_columns]
+    return T.StructType(fields + [T.StructField("first_run_id", T.LongType(), True)])
+
+
+def create_landing(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
+    """Create the five landing tables empty when missing; existing tables are left as they are."""
+    if store.exists(LANDING):
+        return {name: store.read_set(LANDING, name) for name in ENTITIES}
+    return store.write_set(LANDING, {name: spark.createDataFrame([], landing_schema(e)) for name, e in ENTITIES.items()})
+
+
 def _landing(spark: SparkSession, base: str) -> LandingLoad:
-    return run_landing_load(spark, read_payloads(spark, base), landing_store(spark))
+    store = landing_store(spark)
+    create_landing(spark, store)
+    return run_landing_load(spark, read_payloads(spark, base), store)
 
 
 def landing_columns(entity: Entity, df: DataFrame) -> DataFrame:

@@ -164,3 +164,15 @@ class TableStore:
         if v is None:
             return None
         return self.spark.read.parquet(f"{self._complete(name)[v]}/{table}")
+
+    def read_versions(self, name: str, before: int | None = None, schema: T.StructType | None = None
+                      ) -> DataFrame | None:
+        """All complete versions of an append-only table (one delta per version) as one DataFrame."""
+        done = self._complete(name)
+        paths = [p for v, p in sorted(done.items()) if before is None or v < before]
+        if not paths:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
