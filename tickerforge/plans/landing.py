@@ -26,10 +26,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerforge.operators.numbering import dense_numbers
 from tickerforge.plans.extract import (basic_info_records, fundamentals_records, holder_records, price_records,
                                        rating_records)
 from tickerforge.sources.raw import replicate, write_raw
@@ -40,6 +41,7 @@ from tickerforge.specs import BASIC_INFO, ENTITIES, FUNDAMENTALS, HOLDERS, PRICE
 LANDING = "landing"
 VIOLATIONS = "landing_violations"
 RUNS = "landing_runs"
+RECORDS = "extracted_records"
 INT_RANGE = (-(2 ** 31), 2 ** 31 - 1)
 _TYPES = {"string": T.StringType, "int": T.IntegerType, "bigint": T.LongType, "double": T.DoubleType,
           "date": T.DateType}
@@ -61,14 +63,19 @@ def run_records(payloads: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_order(payloads: DataFrame) -> DataFrame:
-    """run_id -> run_seq (1, 2, ...) in order of first capture time, then run id.
+    """Per run: its first capture time and ``run_key``, the struct (run_start, run_id).
 
-    The numbering sorts one row per hourly run, a table that grows with the
-    number of runs, not with the data each run carries.
+    Runs apply in ``run_key`` order.  Comparing the struct directly needs no
+    numbering of runs, so no step ever sorts all runs in one task.
     """
     runs = payloads.groupBy("run_id").agg(F.min("captured_at").alias("run_start"))
-    return runs.select("run_id", "run_start",
-                       F.row_number().over(Window.orderBy("run_start", "run_id")).alias("run_seq"))
+    return runs.select("run_id", "run_start", F.struct("run_start", "run_id").alias("run_key"))
+
+
+def _stored_key():
+    """The run key of rows stored before a load: earlier than every run."""
+    return F.struct(F.lit("0001-01-01 00:00:00").cast("timestamp").alias("run_start"),
+                    F.lit(-1).cast("bigint").alias("run_id"))
 
 
 # -- checks -------------------------------------------------------------------
@@ -113,17 +120,17 @@ def foreign_key_violations(records: dict[str, DataFrame], order: DataFrame, cons
     """
     clean_runs = order.join(constraint_bad.select("run_id").distinct(), "run_id", "left_anti")
     profiles = records[BASIC_INFO.name].where(F.col("symbol").isNotNull()).select("run_id", "symbol").distinct()
-    known = (profiles.join(clean_runs, "run_id").groupBy("symbol").agg(F.min("run_seq").alias("known_from")))
+    known = (profiles.join(clean_runs, "run_id").groupBy("symbol").agg(F.min("run_key").alias("known_from")))
     if stored_profiles is not None:
-        known = known.unionByName(stored_profiles.select("symbol", F.lit(0).alias("known_from")))
+        known = known.unionByName(stored_profiles.select("symbol", _stored_key().alias("known_from")))
     parts = []
     for name in (PRICE_DATA.name, FUNDAMENTALS.name, HOLDERS.name, RATINGS.name):
         child = (records[name].where(F.col("symbol").isNotNull())
                  .select("run_id", F.lit(name).alias("entity"), "capture_id", "pos", "symbol")
-                 .join(order.select("run_id", "run_seq"), "run_id"))
+                 .join(order.select("run_id", "run_key"), "run_id"))
         orphan = (child.join(profiles, ["run_id", "symbol"], "left_anti")
                   .join(known.alias("k"), (child["symbol"] == F.col("k.symbol"))
-                        & (F.col("k.known_from") < child["run_seq"]), "left_anti"))
+                        & (F.col("k.known_from") < child["run_key"]), "left_anti"))
         parts.append(orphan.select("run_id", "entity", "capture_id", "pos"))
     out = parts[0]
     for p in parts[1:]:
@@ -137,7 +144,7 @@ def judge_runs(order: DataFrame, constraint_bad: DataFrame, fk_bad: DataFrame) -
            .unionByName(fk_bad.select("run_id", "entity", "capture_id", "pos"))
            .distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("violations")))
     return (order.join(bad, "run_id", "left")
-            .select("run_id", "run_seq", (F.col("violations").isNull()).alias("accepted"),
+            .select("run_id", "run_start", "run_key", (F.col("violations").isNull()).alias("accepted"),
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
 
 
@@ -164,13 +171,13 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
     the key; NULL for rows stored before without one).
     """
     values = [n for n, _ in entity.landing_columns if n != "id"]
-    recs = (records.join(accepted.select("run_id", "run_seq"), "run_id")
-            .select(*_typed_values(entity), "run_seq", "captured_at", "capture_id", "pos",
+    recs = (records.join(accepted.select("run_id", "run_key"), "run_id")
+            .select(*_typed_values(entity), "run_key", "captured_at", "capture_id", "pos",
                     F.lit(None).cast("bigint").alias("id"), F.col("run_id").alias("first_run_id")))
     rows = recs
     if stored is not None:
         st = stored.select(*values,
-                           F.lit(0).alias("run_seq"), F.lit(None).cast("timestamp").alias("captured_at"),
+                           _stored_key().alias("run_key"), F.lit(None).cast("timestamp").alias("captured_at"),
                            F.lit(None).cast("bigint").alias("capture_id"), F.lit(None).cast("int").alias("pos"),
                            (F.col("id") if entity.has_id else F.lit(None)).cast("bigint").alias("id"),
                            (F.col("first_run_id") if "first_run_id" in stored.columns else F.lit(None))
@@ -181,17 +188,17 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    order_fields = ["run_seq", "captured_at", "capture_id", "pos"]
+    order_fields = ["run_key", "captured_at", "capture_id", "pos"]
     rest = [v for v in values if v not in keys]
     latest = (rows.where(~any_null).groupBy(*keys).agg(
         F.max(F.struct(*order_fields, *rest)).alias(_W),
         F.max("id").alias("kept_id"),
-        F.min("run_seq").alias("first_seq"),
-        F.min_by("first_run_id", "run_seq").alias("first_run_id"))
+        F.min("run_key").alias("first_seq"),
+        F.min_by("first_run_id", "run_key").alias("first_run_id"))
         .select(*keys, *[F.col(f"{_W}.{c}").alias(c) for c in rest], "kept_id", "first_seq", "first_run_id",
                 F.col(f"{_W}.capture_id").alias("capture_id"), F.col(f"{_W}.pos").alias("pos")))
     loose = rows.where(any_null).select(*keys, *rest, F.col("id").alias("kept_id"),
-                                        F.col("run_seq").alias("first_seq"), "first_run_id", "capture_id", "pos")
+                                        F.col("run_key").alias("first_seq"), "first_run_id", "capture_id", "pos")
     table = latest.unionByName(loose)
     if not entity.has_id:
         return table.select(*values, "first_run_id")
@@ -201,29 +208,17 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
 def assign_ids(table: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Keep stored ids; number new keys above every stored id, in order of the run that inserted them.
 
-    New ids are ``base + (new keys of earlier runs) + position within the run``:
-    the per-run counts are one row per run, and the position is a window
-    partitioned by run, so no step sees all rows at once.
+    New ids are dense and follow (first run, key), numbered in parallel, so
+    a first run that inserts most keys is still spread over many tasks.
     """
+    spark = table.sparkSession
     # One scalar: the largest stored id.
     top = stored.agg(F.max("id")).first()[0] if stored is not None else None
-    base = F.lit(int(top or 0)).cast("bigint")
     new = table.where(F.col("kept_id").isNull())
-    per_run = new.groupBy("first_seq").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_run.select(
-        "first_seq",
-        (F.sum("n").over(Window.orderBy("first_seq").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("before"))
-    offsets = offsets.select("first_seq", F.coalesce(F.col("before"), F.lit(0)).cast("bigint").alias("before"))
-    pos_in_run = F.row_number().over(
-        Window.partitionBy("first_seq").orderBy(F.col("capture_id").asc_nulls_first(),
-                                                F.col("pos").asc_nulls_first(),
-                                                *[F.col(c).asc_nulls_first() for c in table.columns
-                                                  if c not in ("kept_id", "first_seq", "first_run_id",
-                                                               "capture_id", "pos")]))
-    numbered = new.join(offsets, "first_seq").withColumn("id", base + F.col("before") + pos_in_run).drop("before")
+    order = ["first_seq", *[c for c in table.columns if c not in ("kept_id", "first_seq", "first_run_id")]]
+    numbered = dense_numbers(spark, new, order, "id", start=int(top or 0) + 1)
     kept = table.where(F.col("kept_id").isNotNull()).withColumn("id", F.col("kept_id"))
-    return kept.unionByName(numbered)
+    return kept.unionByName(numbered.select(*kept.columns))
 
 
 # -- the load -----------------------------------------------------------------
@@ -267,7 +262,7 @@ def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore
     stored = None
     if store.current(LANDING, version) is not None:
         stored = {name: store.read_set(LANDING, name, version) for name in ENTITIES}
-    records = run_records(payloads)
+    records = store.write_set(RECORDS, run_records(payloads), version)
     order = store.write(f"{RUNS}_order", run_order(payloads), version)
     bad = constraint_violations(records)
     fk = foreign_key_violations(records, order, bad, stored[BASIC_INFO.name] if stored else None)

@@ -17,13 +17,15 @@ from tickerforge.functions.numeric import round2_half_even, safe_ratio
 from tickerforge.plans.silver import silver_of, silver_prices
 from tickerforge.sources.tables import read_tracked
 
-_BY_SYMBOL = Window.partitionBy("symbol").orderBy("date")
+
+def _by_symbol():
+    return Window.partitionBy("symbol").orderBy("date")
 
 
 def returns(prices: DataFrame) -> DataFrame:
     """Close-to-close return from the previous silver day of the same symbol."""
-    prev_date = F.lag("date").over(_BY_SYMBOL)
-    prev_close = F.lag("close_price").over(_BY_SYMBOL)
+    prev_date = F.lag("date").over(_by_symbol())
+    prev_close = F.lag("close_price").over(_by_symbol())
     with_prev = prices.select("symbol", "date", "close_price", prev_date.alias("prev_date"),
                               prev_close.alias("prev_close"))
     return (with_prev.where(F.col("prev_date").isNotNull())
@@ -43,8 +45,8 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
 
 def rolling_volatility(rets: DataFrame, n: int = 20) -> DataFrame:
     """Sample standard deviation of the last ``n`` returns, from the n-th return on."""
-    w = _BY_SYMBOL.rowsBetween(-(n - 1), 0)
-    rn = F.row_number().over(_BY_SYMBOL)
+    w = _by_symbol().rowsBetween(-(n - 1), 0)
+    rn = F.row_number().over(_by_symbol())
     non_null = F.count("ret").over(w)
     vol = F.when(non_null == n, F.stddev_samp("ret").over(w))
     return (rets.select("symbol", "date", rn.alias("rn"), vol.alias("vol_20d"))
@@ -54,14 +56,14 @@ def rolling_volatility(rets: DataFrame, n: int = 20) -> DataFrame:
 def moving_averages_of(prices: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
     """Mean close of the last ``short`` and ``long`` rows; NULL until that many rows exist."""
     def ma(k: int):
-        w = _BY_SYMBOL.rowsBetween(-(k - 1), 0)
+        w = _by_symbol().rowsBetween(-(k - 1), 0)
         return F.when(F.count(F.lit(1)).over(w) == k, F.avg("close_price").over(w))
     return prices.select("symbol", "date", "close_price", ma(short).alias("ma_20"), ma(long).alias("ma_50"))
 
 
 def gaps(prices: DataFrame, more_than_days: int = 4) -> DataFrame:
     """Consecutive silver dates of a symbol lying more than ``more_than_days`` apart."""
-    nxt = F.lead("date").over(_BY_SYMBOL)
+    nxt = F.lead("date").over(_by_symbol())
     pairs = prices.select("symbol", F.col("date").alias("from_date"), nxt.alias("to_date"))
     return (pairs.where(F.col("to_date").isNotNull())
             .select("symbol", "from_date", "to_date", F.datediff("to_date", "from_date").alias("gap_days"))
