@@ -3,10 +3,11 @@
 ``row_number`` over an unpartitioned window sends every row to one task.
 Here rows are range-partitioned on the ordering columns (the partitioner
 samples the composite key, so even one hot leading value is split across
-partitions), the partitioning is checkpointed so that both passes see the
-same rows in the same places, and each partition's row count is collected,
-which is one number per partition.  A row's number is the count of all
-earlier partitions plus its position inside its own partition.
+partitions) and sorted inside each partition.  The placement is
+checkpointed so that both passes see the same rows in the same places, and
+each partition's row count is collected, which is one number per partition.
+A row's number is the count of all earlier partitions plus its position
+inside its own partition.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def dense_numbers(spark: SparkSession, df: DataFrame, order_by: Sequence[str], n
     """``df`` plus ``name``: start, start + 1, ... following ``order_by`` (ties in any order)."""
     storage_root(spark)
     parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    placed = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order_by])
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    placed = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id())
               .checkpoint(eager=True))
