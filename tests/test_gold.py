@@ -44,7 +44,8 @@ def test_gold_from_hand_sized_prices(spark):
         ("BBB", dt.date(2023, 1, 3), 40.0, 41.0, 1000),
         ("BBB", dt.date(2024, 12, 31), 50.0, 51.0, 7),
     ]
-    prices = spark.createDataFrame(rows, "symbol string, date date, open_price double, close_price double, volume bigint")
+    schema = "symbol string, date date, open_price double, close_price double, volume bigint"
+    prices = spark.createDataFrame(rows, schema)
     by_bank = gold.order_bank_months(gold.summarize_by_bank(prices)).collect()
     assert [tuple(r) for r in by_bank] == [
         ("AAA", dt.date(2024, 2, 1), 6.0, 12.5, 25.0),

@@ -16,7 +16,8 @@ def load(spark, rows):
 
 
 def table(result, name, cols):
-    return sorted((tuple(r) for r in result.tables[name].select(*cols).collect()), key=lambda t: [(v is not None, v) for v in t])
+    rows = (tuple(r) for r in result.tables[name].select(*cols).collect())
+    return sorted(rows, key=lambda t: [(v is not None, v) for v in t])
 
 
 def test_later_null_overwrites_and_rejected_run_changes_nothing(spark):

@@ -19,3 +19,13 @@ def round2_half_even(x: Column) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, NULL when den is NULL or 0."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(num / den)
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of a double or integer column, independent of summation order.
+
+    Values are summed as ``decimal(38,18)`` (exact for the shortest decimal
+    form of each double), so the mean does not change with partitioning,
+    batch boundaries or replays; it is converted back to a double at the end.
+    """
+    return F.avg(x.cast("decimal(38,18)")).cast("double")

@@ -1,6 +1,7 @@
 """Gold layer: monthly price and volume summaries.
 
-Both summaries are one grouped mean with partial aggregation, rounded to two
+Both summaries are one grouped mean with partial aggregation (summed exactly, so
+the result does not depend on partitioning or replays), rounded to two
 decimals with halves to even.  The per-month summary averages every
 symbol-day once; it is not a mean of per-bank means.
 """
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import month_start
-from tickerforge.functions.numeric import round2_half_even
+from tickerforge.functions.numeric import exact_mean, round2_half_even
 from tickerforge.plans.silver import silver_prices
 from tickerforge.sources.store import TableStore, fresh_folder
 
@@ -22,7 +23,8 @@ GOLD_BY_MONTH = "monthly_summary"
 def summarize_by_bank(prices: DataFrame) -> DataFrame:
     """Per symbol and month: mean open, close and volume, newest month first within a symbol."""
     agg = (prices.groupBy("symbol", month_start(F.col("date")).alias("month"))
-           .agg(F.avg("open_price").alias("o"), F.avg("close_price").alias("c"), F.avg("volume").alias("v")))
+           .agg(exact_mean(F.col("open_price")).alias("o"), exact_mean(F.col("close_price")).alias("c"),
+                exact_mean(F.col("volume")).alias("v")))
     return agg.select("symbol", "month",
                       round2_half_even(F.col("o")).alias("avg_open_price"),
                       round2_half_even(F.col("c")).alias("avg_close_price"),
@@ -36,7 +38,8 @@ def order_bank_months(df: DataFrame) -> DataFrame:
 def summarize_by_month(prices: DataFrame) -> DataFrame:
     """Per month: mean open, close and volume over all symbol-days."""
     agg = (prices.groupBy(month_start(F.col("date")).alias("month"))
-           .agg(F.avg("open_price").alias("o"), F.avg("close_price").alias("c"), F.avg("volume").alias("v")))
+           .agg(exact_mean(F.col("open_price")).alias("o"), exact_mean(F.col("close_price")).alias("c"),
+                exact_mean(F.col("volume")).alias("v")))
     return agg.select("month",
                       round2_half_even(F.col("o")).alias("avg_open_price"),
                       round2_half_even(F.col("c")).alias("avg_close_price"),

@@ -288,7 +288,8 @@ def create_landing(spark: SparkSession, store: TableStore) -> dict[str, DataFram
     """Create the five landing tables empty when missing; existing tables are left as they are."""
     if store.exists(LANDING):
         return {name: store.read_set(LANDING, name) for name in ENTITIES}
-    return store.write_set(LANDING, {name: spark.createDataFrame([], landing_schema(e)) for name, e in ENTITIES.items()})
+    empty = {name: spark.createDataFrame([], landing_schema(e)) for name, e in ENTITIES.items()}
+    return store.write_set(LANDING, empty)
 
 
 def _landing(spark: SparkSession, base: str) -> LandingLoad:

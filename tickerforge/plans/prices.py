@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import month_start
-from tickerforge.functions.numeric import round2_half_even, safe_ratio
+from tickerforge.functions.numeric import exact_mean, round2_half_even, safe_ratio
 from tickerforge.plans.silver import silver_of, silver_prices
 from tickerforge.sources.tables import read_tracked
 
@@ -137,7 +137,8 @@ def by_sector(prices: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per sector, industry and month: banks, mean close and mean volume."""
     j = prices.join(profiles.select("symbol", "sector", "industry"), "symbol")
     agg = (j.groupBy("sector", "industry", month_start(F.col("date")).alias("month"))
-           .agg(F.countDistinct("symbol").alias("banks"), F.avg("close_price").alias("c"), F.avg("volume").alias("v")))
+           .agg(F.countDistinct("symbol").alias("banks"), exact_mean(F.col("close_price")).alias("c"),
+                exact_mean(F.col("volume")).alias("v")))
     return agg.select("sector", "industry", "month", "banks",
                       round2_half_even(F.col("c")).alias("avg_close_price"),
                       round2_half_even(F.col("v")).alias("avg_volume"))
