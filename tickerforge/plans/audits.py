@@ -97,10 +97,11 @@ def profile_versions(raw: DataFrame) -> DataFrame:
     """Versions of each symbol's profile with validity intervals.
 
     A version starts at an envelope whose nine attributes differ from the
-    previous envelope's (by extraction time, then raw id).  Changes inside a
-    day are found with a window over (symbol, day); the first envelope of a
-    day is compared with the last envelope of the symbol's previous day,
-    taken from a one-row-per-day summary.
+    previous envelope's (by extraction time, then raw id).  Every window is
+    over (symbol, UTC day) or over a one-row-per-day summary of a symbol, so
+    no task holds a busy symbol's whole history: the first envelope of a day
+    is compared with the last envelope of the symbol's previous day, and the
+    last version of a day ends where the next day's first version starts.
     """
     b = bronze(raw, BASIC_INFO, keep_envelope=True)
     attrs = F.struct(*[F.col(a) for a in PROFILE_ATTRS])
@@ -114,9 +115,16 @@ def profile_versions(raw: DataFrame) -> DataFrame:
                                .alias("prev_day_attrs"))
     rows = rows.join(prev_day, ["symbol", "day"])
     prev = F.coalesce(F.col("prev_attrs"), F.col("prev_day_attrs"))
-    starts = rows.where(prev.isNull() | (F.col("attrs") != prev)).select("symbol", "attrs", "ts", "rid")
-    nxt = F.lead("ts").over(Window.partitionBy("symbol").orderBy("ts", "rid"))
-    v = starts.select("symbol", "attrs", F.col("ts").alias("valid_from"), nxt.alias("valid_to"))
+    starts = rows.where(prev.isNull() | (F.col("attrs") != prev)).select("symbol", "day", "attrs", "ts", "rid")
+    # valid_to: the next start in the same day, else the first start of the next day that has one.
+    next_in_day = F.lead("ts").over(Window.partitionBy("symbol", "day").orderBy("ts", "rid"))
+    day_first = starts.groupBy("symbol", "day").agg(F.min_by("ts", F.struct("ts", "rid")).alias("first_ts"))
+    next_day = day_first.select("symbol", "day", F.lead("first_ts").over(
+        Window.partitionBy("symbol").orderBy("day")).alias("next_day_ts"))
+    v = (starts.select("symbol", "day", "attrs", "ts", next_in_day.alias("next_in_day"))
+         .join(next_day, ["symbol", "day"])
+         .select("symbol", "attrs", F.col("ts").alias("valid_from"),
+                 F.coalesce("next_in_day", "next_day_ts").alias("valid_to")))
     return v.select("symbol", *[F.col(f"attrs.{a}").alias(a) for a in PROFILE_ATTRS], "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"))
 
