@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 _SIDE = "__side"
 _REF = "__ref"
-_SEQ = "__probe_seq"
 
 
 def asof_join(probe: DataFrame, ref: DataFrame, keys: Sequence[str], probe_time: str, ref_time: str,

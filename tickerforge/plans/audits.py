@@ -163,7 +163,7 @@ def distinct_keys_per_day(raw: DataFrame, lg_k: int = 14) -> DataFrame:
                  F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("bigint").alias("distinct_keys")))
 
 
-def hot_symbols(raw: DataFrame, spark: SparkSession, min_share: float = 0.01) -> DataFrame:
+def hot_symbols(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``min_share`` of all price envelopes, with their envelope counts."""
     counts = bronze(raw, PRICE_DATA).groupBy("symbol").agg(F.count(F.lit(1)).alias("est_envelopes"))
     total = counts.agg(F.sum("est_envelopes")).first()[0] or 0
@@ -215,4 +215,4 @@ def approx_distinct_keys_per_sync_day(spark: SparkSession, base: str) -> DataFra
 
 def approx_hot_symbols(spark: SparkSession, base: str) -> DataFrame:
     """Symbols that carry a large share of raw price envelopes."""
-    return hot_symbols(read_raw(spark, base, PRICE_DATA.raw_table), spark)
+    return hot_symbols(read_raw(spark, base, PRICE_DATA.raw_table))

@@ -28,7 +28,7 @@ from tickerforge.plans.checks import run_suite
 from tickerforge.plans.extract import section_errors
 from tickerforge.plans.gold import (GOLD_BY_BANK, GOLD_BY_MONTH, order_bank_months, publish_gold, summarize_by_bank,
                                     summarize_by_month)
-from tickerforge.plans.landing import LANDING, create_landing, landing_columns, run_landing_load
+from tickerforge.plans.landing import create_landing, landing_columns, run_landing_load
 from tickerforge.plans.silver import ORDER, build_silver, finish_silver, store_silver, typed_bronze
 from tickerforge.operators.latest import latest_per_key
 from tickerforge.sources.raw import replicate, write_raw
@@ -159,6 +159,3 @@ def schema_sync_silver(spark: SparkSession, base: str) -> DataFrame:
     stored = sync_schema(store.read(BASIC_INFO.silver_model), new.schema)
     return store.write(BASIC_INFO.silver_model, merge_by_key(stored, new, BASIC_INFO.silver_key))
 
-
-def stored_landing(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read_set(LANDING, name) for name in ENTITIES}
