@@ -176,3 +176,8 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
+
+    def current_path(self, name: str) -> str | None:
+        """Folder of the current version of a table, None when there is none."""
+        v = self.current(name)
+        return None if v is None else self._complete(name)[v]

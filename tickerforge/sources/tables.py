@@ -88,6 +88,11 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(base, name))
 
 
+def read_batches(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Several delivered batches of one table as one scan (one plan, one set of tasks)."""
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_raw(spark: SparkSession, base: str, raw_table: str) -> DataFrame:
     """One raw envelope table: id, JSON text, extraction and load times."""
     return read_table(spark, base, raw_table, ENVELOPE_SCHEMA)
