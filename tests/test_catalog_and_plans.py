@@ -3,7 +3,9 @@ import pytest
 from tickerforge.plans import audits, gold, holdings, pipeline, prices, ratings
 from tickerforge.sources.catalog import publish_layers
 from tickerforge.sources.store import TableStore, fresh_folder
+from tickerforge.plans.silver import build_silver
 from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_batches, table_path
+from tickerforge.specs import ENTITIES, PRICE_DATA
 
 LAZY = [prices.daily_returns, prices.rolling_volatility_20d, prices.moving_averages, prices.top_volume_days,
         prices.market_cap_rank_monthly, prices.monthly_summary_by_sector, holdings.holders_value_check,
@@ -62,8 +64,8 @@ def test_window_check_catches_a_global_window(spark):
 
 
 def test_gold_reads_only_needed_columns(spark, sf):
-    df = gold.summarize_by_bank(pipeline.build_silver(
-        spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(sf, "raw_price_data")), pipeline.PRICE_DATA))
+    df = gold.summarize_by_bank(build_silver(
+        spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(sf, "raw_price_data")), PRICE_DATA))
     text = plan_text(df)
     assert "_airbyte_loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
@@ -71,7 +73,7 @@ def test_gold_reads_only_needed_columns(spark, sf):
 def test_published_layers_are_queryable(spark, sf):
     store = TableStore(spark, fresh_folder(spark, "catalog"))
     raws = {n: spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(sf, e.raw_table))
-            for n, e in pipeline.ENTITIES.items()}
+            for n, e in ENTITIES.items()}
     pipeline.refresh_from_raw(spark, raws, store)
     names = publish_layers(spark, store, prefix="t_")
     assert "t_gold.monthly_summary_by_bank" in names

@@ -36,10 +36,6 @@ from tickerforge.sources.store import TableStore, fresh_folder, storage_root
 from tickerforge.sources.tables import read_payloads, read_raw
 from tickerforge.specs import BASIC_INFO, ENTITIES, PRICE_DATA, SILVER_YEARS
 
-__all__ = ["ENTITIES", "PRICE_DATA", "build_silver", "refresh_from_raw", "hourly_run", "raw_to_gold_refresh",
-           "hourly_refresh_end_to_end", "silver_incremental_merge", "gold_incremental_refresh",
-           "schema_sync_silver"]
-
 log = logging.getLogger(__name__)
 
 SECTION_ERRORS = "extract_section_errors"
