@@ -7,9 +7,10 @@ from tickerforge.plans.gold import summarize_by_bank
 from tickerforge.plans.silver import build_silver
 from tickerforge.sources.replay import slice_in_order, slices_glob, write_slice
 from tickerforge.sources.store import TableStore, fresh_folder
-from tickerforge.sources.tables import ENVELOPE_COLUMNS, read_raw
-from tickerforge.specs import PRICE_DATA
-from tickerforge.streaming import envelopes, prices
+from tickerforge.plans.landing import load_runs
+from tickerforge.sources.tables import ENVELOPE_COLUMNS, read_payloads, read_raw
+from tickerforge.specs import ENTITIES, PRICE_DATA
+from tickerforge.streaming import envelopes, payloads, prices
 
 
 def feed(spark, df, parts):
@@ -71,3 +72,27 @@ def test_running_counts_equal_batch_counts(spark, odd):
     want = {r.month: (r.n, r.k) for r in b.where(day.isNotNull()).groupBy(F.trunc(day, "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("symbol", "date").alias("k")).collect()}
     assert got == want
+
+
+def test_streamed_captures_give_the_batch_landing_tables(spark, odd):
+    captures = read_payloads(spark, odd)
+    folder = feed(spark, captures, 3)
+    work = fresh_folder(spark, "ingest")
+    store = TableStore(spark, work)
+    got = payloads.ingest_payloads(spark, slices_glob(folder), store, os.path.join(work, "_ck"))
+    want = load_runs(captures).tables
+    for name, entity in ENTITIES.items():
+        values = [n for n, _ in entity.landing_columns if n != "id"]
+        assert_same_rows(got[name].select(*values).collect(), want[name].select(*values).collect())
+        if entity.has_id:
+            ids = got[name].select("id")
+            assert ids.distinct().count() == ids.count()
+
+
+def test_complete_runs_wait_for_a_later_run(spark):
+    rows = [(1, "2024-01-01 10:00:00"), (1, "2024-01-01 10:00:05"), (2, "2024-01-01 11:00:00"),
+            (3, "2024-01-01 12:00:00"), (3, "2024-01-01 11:59:59")]
+    pending = spark.createDataFrame(rows, "run_id bigint, t string").selectExpr("run_id", "timestamp(t) AS captured_at")
+    assert sorted(r.run_id for r in payloads.complete_runs(pending).collect()) == [1, 2]
+    assert sorted(r.run_id for r in payloads.complete_runs(pending, drained=True).collect()) == [1, 2, 3]
+    assert payloads.complete_runs(pending.where("run_id = 3")).count() == 0

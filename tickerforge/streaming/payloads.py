@@ -26,14 +26,20 @@ PENDING = "pending_captures"
 ARRIVED = "arrived_captures"
 
 
-def complete_runs(pending: DataFrame, drained: bool = False) -> list[int]:
-    """Run ids of pending runs that are complete, in load order (one row per pending run)."""
-    runs = pending.groupBy("run_id").agg(F.min("captured_at").alias("start"), F.max("captured_at").alias("end"))
-    rows = runs.orderBy("start", "run_id").collect()
+def complete_runs(pending: DataFrame, drained: bool = False) -> DataFrame:
+    """Run ids of pending runs that are complete (a DataFrame, one row per run).
+
+    The cutoff is one scalar, the start of the newest pending run; the run
+    set itself never leaves the cluster.
+    """
+    runs = pending.groupBy("run_id").agg(F.min(F.unix_micros("captured_at")).alias("start"),
+                                         F.max(F.unix_micros("captured_at")).alias("end"))
     if drained:
-        return [r.run_id for r in rows]
-    latest_start = max((r.start for r in rows), default=None)
-    return [r.run_id for r in rows if latest_start is not None and r.end < latest_start]
+        return runs.select("run_id")
+    latest_start = runs.agg(F.max("start")).first()[0]
+    if latest_start is None:
+        return runs.select("run_id").where(F.lit(False))
+    return runs.where(F.col("end") < F.lit(latest_start)).select("run_id")
 
 
 class PayloadIngest:
@@ -49,9 +55,9 @@ class PayloadIngest:
         combined = prev if arrived is None else prev.unionByName(arrived.select(*PAYLOAD_SCHEMA.fieldNames()))
         combined = store.write(ARRIVED, combined, version=version)
         ready = complete_runs(combined, drained)
-        if ready:
-            run_landing_load(self.spark, combined.where(F.col("run_id").isin(ready)), store, version=version)
-            combined = combined.where(~F.col("run_id").isin(ready))
+        if not ready.isEmpty():
+            run_landing_load(self.spark, combined.join(ready, "run_id", "left_semi"), store, version=version)
+            combined = combined.join(ready, "run_id", "left_anti")
         store.write(PENDING, combined, version=version)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
