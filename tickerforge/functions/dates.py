@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -66,3 +66,13 @@ def utc_hour(ts: Column) -> Column:
     """Start of the UTC hour of a timestamp, as a timestamp."""
     hour_micros = F.lit(3_600_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour_micros) * hour_micros)
+
+
+def latest_instant(df: DataFrame, ts: str) -> Column | None:
+    """The largest value of timestamp column ``ts`` as a literal; None when there is none.
+
+    It travels as epoch microseconds, so it is exact whatever the driver's
+    local time zone (a Python datetime would be ambiguous in a DST fall-back hour).
+    """
+    micros = df.agg(F.max(F.unix_micros(F.col(ts)))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))

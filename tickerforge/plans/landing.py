@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerforge.functions.dates import latest_instant
 from tickerforge.operators.numbering import dense_numbers
 from tickerforge.plans.extract import (basic_info_records, fundamentals_records, holder_records, price_records,
                                        rating_records)
@@ -388,7 +389,7 @@ def replicate_landing_to_raw(spark: SparkSession, base: str, run_ts: dt.datetime
     store = landing_store(spark)
     load = run_landing_load(spark, payloads, store)
     if run_ts is None:
-        run_ts = payloads.agg(F.max("captured_at")).first()[0]
+        run_ts = latest_instant(payloads, "captured_at")
     written = write_raw(store, replicate({n: landing_columns(ENTITIES[n], df) for n, df in load.tables.items()},
                                          run_ts))
     parts = [df.select(F.lit(name).alias("table_name"), *df.columns) for name, df in written.items()]

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerforge.functions.dates import month_start
+from tickerforge.functions.dates import latest_instant, month_start
 from tickerforge.operators.merge import merge_by_key, sync_schema
 from tickerforge.plans.bronze import bronze, bronze_view_name
 from tickerforge.plans.checks import run_suite
@@ -83,7 +83,7 @@ def hourly_run(spark: SparkSession, payloads: DataFrame, store: TableStore,
         log.warning("dropped %d holder or rating sections with invalid dates", dropped)
     load = run_landing_load(spark, payloads, store)
     if run_ts is None:
-        run_ts = payloads.agg(F.max("captured_at")).first()[0]
+        run_ts = latest_instant(payloads, "captured_at")
     raws = write_raw(store, replicate({n: landing_columns(ENTITIES[n], df) for n, df in load.tables.items()},
                                       run_ts))
     return refresh_from_raw(spark, raws, store)
