@@ -124,19 +124,17 @@ def foreign_key_violations(records: dict[str, DataFrame], order: DataFrame, cons
     known = (profiles.join(clean_runs, "run_id").groupBy("symbol").agg(F.min("run_key").alias("known_from")))
     if stored_profiles is not None:
         known = known.unionByName(stored_profiles.select("symbol", _stored_key().alias("known_from")))
-    parts = []
-    for name in (PRICE_DATA.name, FUNDAMENTALS.name, HOLDERS.name, RATINGS.name):
-        child = (records[name].where(F.col("symbol").isNotNull())
-                 .select("run_id", F.lit(name).alias("entity"), "capture_id", "pos", "symbol")
-                 .join(order.select("run_id", "run_key"), "run_id"))
-        orphan = (child.join(profiles, ["run_id", "symbol"], "left_anti")
-                  .join(known.alias("k"), (child["symbol"] == F.col("k.symbol"))
-                        & (F.col("k.known_from") < child["run_key"]), "left_anti"))
-        parts.append(orphan.select("run_id", "entity", "capture_id", "pos"))
-    out = parts[0]
+    parts = [records[name].where(F.col("symbol").isNotNull())
+             .select("run_id", F.lit(name).alias("entity"), "capture_id", "pos", "symbol")
+             for name in (PRICE_DATA.name, FUNDAMENTALS.name, HOLDERS.name, RATINGS.name)]
+    children = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        children = children.unionByName(p)
+    child = children.join(profiles, ["run_id", "symbol"], "left_anti").join(order.select("run_id", "run_key"),
+                                                                            "run_id")
+    orphan = child.join(known.alias("k"), (child["symbol"] == F.col("k.symbol"))
+                        & (F.col("k.known_from") < child["run_key"]), "left_anti")
+    return orphan.select("run_id", "entity", "capture_id", "pos")
 
 
 def judge_runs(order: DataFrame, constraint_bad: DataFrame, fk_bad: DataFrame) -> DataFrame:
