@@ -130,3 +130,40 @@ def test_bad_action_date_drops_only_that_section(spark):
     assert errs == [(1, "AAA", "upgrades_downgrades", 2)]
     prof = extract.basic_info_records(df).first()
     assert prof.industry is None and prof.symbol == "AAA"
+
+
+def test_run_history_counts_inserted_and_updated_keys(spark):
+    holders = [("2024-01-31T00:00:00", None, 10, 100.0), ("2024-01-31T00:00:00", "Fund", 20, 200.0)]
+    rows = [
+        capture(1, 1, at(0), "AAA", info(), [bar("2024-02-27", 1.0), bar("2024-02-28", 2.0)], holders),
+        capture(2, 2, at(1), "AAA", info(), [bar("2024-02-28", 3.0), bar("2024-02-29", 4.0)], holders),
+        # Made-up symbol longer than 10 characters: run 3 is rejected and counts nothing.
+        capture(3, 3, at(2), "ABCDEFGHIJKL", info(), [bar("2024-02-27", 5.0)]),
+        capture(4, 4, at(3), "BBB", info(), None),
+    ]
+    result = load(spark, rows)
+    got = {(r.run_id, r.table_name): (r.inserted, r.updated)
+           for r in landing.run_history(result.records, result.runs, result.stored).collect()}
+    assert got[(1, "price_data")] == (2, 0)
+    assert got[(2, "price_data")] == (1, 1)
+    assert got[(1, "holders")] == (2, 0)
+    assert got[(2, "holders")] == (1, 1)
+    assert got[(1, "basic_info")] == (1, 0)
+    assert got[(2, "basic_info")] == (0, 1)
+    assert got[(4, "basic_info")] == (1, 0)
+    assert got[(4, "price_data")] == (0, 0)
+    assert {run for run, _ in got} == {1, 2, 4}
+    assert len(got) == 15
+
+
+def test_run_history_counts_stored_keys_as_existing(spark):
+    store = TableStore(spark, fresh_folder(spark, "landing-test"))
+    landing.create_landing(spark, store)
+    landing.run_landing_load(spark, frame(spark, [capture(1, 1, at(0), "AAA", info(), [bar("2024-02-27", 1.0)])]),
+                             store)
+    second = landing.run_landing_load(spark, frame(spark, [
+        capture(2, 2, at(5), "AAA", info(), [bar("2024-02-27", 9.0), bar("2024-02-28", 2.0)])]), store)
+    got = {(r.run_id, r.table_name): (r.inserted, r.updated)
+           for r in landing.run_history(second.records, second.runs, second.stored).collect()}
+    assert got[(2, "price_data")] == (1, 1)
+    assert got[(2, "basic_info")] == (0, 1)

@@ -9,7 +9,7 @@ from tests.payloads import bar, capture, frame, info
 from tickerforge.operators.latest import latest_per_key
 from tickerforge.operators.numbering import dense_numbers
 from tickerforge.plans.gold import summarize_by_bank
-from tickerforge.plans.landing import load_runs
+from tickerforge.plans.landing import load_runs, run_history
 
 T0 = dt.datetime(2024, 3, 1, 10, 0, 0)
 # The third symbol is longer than the 10 characters a landing symbol may have, so its run is rejected.
@@ -27,16 +27,22 @@ def landing_model(rows):
     for cid, (run, hour, sec, sym, hist) in enumerate(rows, 1):
         ts = T0 + dt.timedelta(hours=hour, seconds=sec)
         starts[run] = min(starts.get(run, ts), ts)
-    accepted, prices = {}, {}
+    accepted, prices, history = {}, {}, {}
     for run in sorted(starts, key=lambda r: (starts[r], r)):
         caps = sorted((T0 + dt.timedelta(hours=h, seconds=s), cid, sym, hist)
                       for cid, (r, h, s, sym, hist) in enumerate(rows, 1) if r == run)
         accepted[run] = all(len(sym) <= 10 for _, _, sym, _ in caps)
         if accepted[run]:
+            touched = set()
             for _, _, sym, hist in caps:
                 for day, close in hist:
+                    touched.add((sym, dt.date(2024, 2, day)))
                     prices[(sym, dt.date(2024, 2, day))] = float(close)
-    return accepted, prices
+            new = touched - history.get("seen", set())
+            history[run] = (len(new), len(touched) - len(new))
+            history["seen"] = history.get("seen", set()) | touched
+    history.pop("seen", None)
+    return accepted, prices, history
 
 
 @settings(max_examples=6, deadline=None)
@@ -46,11 +52,13 @@ def test_landing_load_equals_run_by_run_model(spark, rows):
                             [bar(f"2024-02-{day:02d}", float(close)) for day, close in hist])
                     for cid, (run, hour, sec, sym, hist) in enumerate(rows, 1)]
     result = load_runs(frame(spark, payload_rows))
-    accepted, prices = landing_model(rows)
+    accepted, prices, history = landing_model(rows)
     assert {r.run_id: r.accepted for r in result.runs.collect()} == accepted
     table = result.tables["price_data"].collect()
     assert {(r.symbol, r.date): r.close for r in table} == prices
     assert sorted(r.id for r in table) == list(range(1, len(table) + 1))
+    counts = run_history(result.records, result.runs).where("table_name = 'price_data'").collect()
+    assert {r.run_id: (r.inserted, r.updated) for r in counts} == history
 
 
 @settings(max_examples=20, deadline=None)

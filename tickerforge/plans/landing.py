@@ -220,6 +220,52 @@ def assign_ids(table: DataFrame, stored: DataFrame | None) -> DataFrame:
     return kept.unionByName(numbered.select(*kept.columns))
 
 
+def run_history(records: dict[str, DataFrame], runs: DataFrame,
+                stored: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per accepted run and landing table: keys the run inserted and keys it updated.
+
+    A key is inserted by the first accepted run that writes it and updated by
+    every later accepted run that writes it; keys stored before the load
+    already exist.  A record with a NULL key part never matches a stored row,
+    so each such record is an insert.  Everything is a grouped count with
+    partial aggregation: no join or window on the key, so a hot symbol is
+    reduced map-side.
+    """
+    accepted = runs.where("accepted").select("run_id", "run_key")
+    parts = []
+    for name, df in records.items():
+        keys = list(ENTITIES[name].landing_key)
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        mine = df.join(accepted, "run_id")
+        keyed = mine.where(~any_null)
+        writers = keyed.select("run_key", F.lit(False).alias("before"), *keys)
+        if stored is not None and stored.get(name) is not None:
+            writers = writers.unionByName(stored[name].where(~any_null).select(
+                _stored_key().alias("run_key"), F.lit(True).alias("before"), *keys))
+        firsts = writers.groupBy(*keys).agg(F.min("run_key").alias("first"), F.max("before").alias("before"))
+        inserted = (firsts.where(~F.col("before")).select(F.col("first.run_id").alias("run_id"))
+                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted")))
+        touched = (keyed.select("run_id", *keys).distinct()
+                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("touched")))
+        loose = mine.where(any_null).groupBy("run_id").agg(F.count(F.lit(1)).alias("loose"))
+        counts = (touched.join(inserted, "run_id", "full").join(loose, "run_id", "full")
+                  .select("run_id", F.lit(name).alias("table_name"),
+                          (F.coalesce(F.col("inserted"), F.lit(0)) + F.coalesce(F.col("loose"), F.lit(0)))
+                          .alias("inserted"),
+                          (F.coalesce(F.col("touched"), F.lit(0)) - F.coalesce(F.col("inserted"), F.lit(0)))
+                          .alias("updated")))
+        parts.append(counts)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    grid = accepted.select("run_id", F.explode(F.array(*[F.lit(n) for n in records])).alias("table_name"))
+    return (grid.join(out, ["run_id", "table_name"], "left")
+            .select("run_id", "table_name", F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
+                    F.coalesce(F.col("updated"), F.lit(0)).cast("bigint").alias("updated")))
+
+
 # -- the load -----------------------------------------------------------------
 
 @dataclass
@@ -228,6 +274,8 @@ class LandingLoad:
     runs: DataFrame
     constraint_violations: DataFrame
     fk_violations: DataFrame
+    records: dict[str, DataFrame]
+    stored: dict[str, DataFrame] | None = None
 
 
 def load_runs(payloads: DataFrame, stored: dict[str, DataFrame] | None = None) -> LandingLoad:
@@ -240,7 +288,7 @@ def load_runs(payloads: DataFrame, stored: dict[str, DataFrame] | None = None) -
     accepted = runs.where("accepted")
     tables = {name: upsert(ENTITIES[name], records[name], accepted, stored.get(name) if stored else None)
               for name in ENTITIES}
-    return LandingLoad(tables, runs, bad, fk)
+    return LandingLoad(tables, runs, bad, fk, records, stored)
 
 
 def landing_store(spark: SparkSession, warehouse: str | None = None) -> TableStore:
@@ -274,7 +322,7 @@ def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore
     tables = store.write_set(LANDING, {
         name: upsert(ENTITIES[name], records[name], accepted, stored.get(name) if stored else None)
         for name in ENTITIES}, version)
-    return LandingLoad(tables, runs, bad, fk)
+    return LandingLoad(tables, runs, bad, fk, records, stored)
 
 
 def landing_schema(entity: Entity) -> T.StructType:
@@ -308,6 +356,12 @@ def landing_load_runs(spark: SparkSession, base: str) -> DataFrame:
     return _landing(spark, base).runs.select("run_id", "accepted", "violations")
 
 
+def landing_run_history(spark: SparkSession, base: str) -> DataFrame:
+    """For each accepted run and landing table, how many keys the run inserted and how many it updated."""
+    load = _landing(spark, base)
+    return run_history(load.records, load.runs, load.stored)
+
+
 def check_landing_constraints(spark: SparkSession, base: str) -> DataFrame:
     """Extracted records that the typed, length-limited landing tables would refuse."""
     payloads = read_payloads(spark, base)
