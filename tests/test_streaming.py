@@ -39,6 +39,12 @@ def test_restart_drill_gives_uninterrupted_result(spark, odd):
     assert_same_rows(got, want, abs_tol=0.010001)
 
 
+def test_restart_drill_keeps_batch_silver(spark, odd):
+    got = prices.stream_restart_recovery_silver(spark, odd).collect()
+    want = build_silver(read_raw(spark, odd, PRICE_DATA.raw_table), PRICE_DATA).collect()
+    assert_same_rows(got, want)
+
+
 def test_replayed_batch_changes_nothing(spark, odd):
     raw = read_raw(spark, odd, PRICE_DATA.raw_table)
     store = TableStore(spark, fresh_folder(spark, "replay"))

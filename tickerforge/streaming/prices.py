@@ -111,8 +111,8 @@ def stream_refresh_gold(spark: SparkSession, base: str) -> DataFrame:
     return stored_gold(store)
 
 
-def stream_restart_recovery(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
-    """The streaming refresh stopped and restarted from its checkpoint, with one stop inside a batch.
+def restart_drill(spark: SparkSession, base: str, parts: int = 4) -> TableStore:
+    """Run the streaming refresh with two stops and restarts from its checkpoint; return its store.
 
     The raw price table is replayed as ``parts`` files in stored order.  The
     query drains the first half and stops; it is restarted after more files
@@ -137,4 +137,14 @@ def stream_restart_recovery(spark: SparkSession, base: str, parts: int = 4) -> D
         if "recovery drill" not in str(err):
             raise
     run_refresh(spark, slices_glob(feed), store, checkpoint)
-    return stored_gold(store)
+    return store
+
+
+def stream_restart_recovery(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """The per-bank monthly summary after the stop-and-restart drill; equals the uninterrupted result."""
+    return stored_gold(restart_drill(spark, base, parts))
+
+
+def stream_restart_recovery_silver(spark: SparkSession, base: str, parts: int = 4) -> DataFrame:
+    """The stored silver prices after the stop-and-restart drill; equals the batch silver table."""
+    return stored_silver(restart_drill(spark, base, parts))
