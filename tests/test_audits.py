@@ -31,6 +31,33 @@ def test_profile_versions_across_days_and_returns(spark):
     ]
 
 
+def test_profile_versions_match_a_walk_over_each_timeline(spark):
+    rnd = random.Random(7)
+    rows = []
+    for i in range(300):
+        symbol = rnd.choice(["X", "Y", "Z"])
+        data = ('{"symbol":"%s","industry":"Banks","sector":"F","employee_count":%d,"phone":"%s"}'
+                % (symbol, rnd.choice([5, 6]), rnd.choice(["1", "2"])))
+        minute = rnd.choice([rnd.randrange(0, 60 * 72), rnd.randrange(0, 90)])
+        rows.append((f"r{i:03d}", data, minute))
+        # Exact copies of an envelope, a hot group inside one hour.
+        rows.extend([(f"r{i:03d}", data, minute)] * rnd.choice([0, 0, 3]))
+    want = []
+    for symbol in ["X", "Y", "Z"]:
+        timeline = sorted({(T + dt.timedelta(minutes=m), rid, d) for rid, d, m in rows if '"%s"' % symbol in d})
+        starts, prev = [], None
+        for ts, _, d in timeline:
+            if d != prev:
+                starts.append((ts, d))
+            prev = d
+        for k, (ts, d) in enumerate(starts):
+            nxt = starts[k + 1][0] if k + 1 < len(starts) else None
+            want.append((symbol, d.split('"phone":"')[1][0], ts, nxt))
+    got = [(r.symbol, r.phone, r.valid_from, r.valid_to)
+           for r in audits.profile_versions(envelopes(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_key_quality_counts_missing_null_and_wrong_types(spark):
     rows = [("a", '{"symbol":"X","employee_count":"12","phone":null}', 0), ("b", "not json", 1),
             ("c", '{"symbol":5,"employee_count":12.5}', 2)]

@@ -97,34 +97,38 @@ def profile_versions(raw: DataFrame) -> DataFrame:
     """Versions of each symbol's profile with validity intervals.
 
     A version starts at an envelope whose nine attributes differ from the
-    previous envelope's (by extraction time, then raw id).  Every window is
-    over (symbol, UTC day) or over a one-row-per-day summary of a symbol, so
-    no task holds a busy symbol's whole history: the first envelope of a day
-    is compared with the last envelope of the symbol's previous day, and the
-    last version of a day ends where the next day's first version starts.
+    previous envelope's (by extraction time, then raw id).  Exact copies of an
+    envelope are collapsed first, with map-side partial aggregation, since a
+    copy never starts a version.  Every window is over (symbol, UTC hour) or
+    over a one-row-per-hour summary of a symbol, so no task holds a busy
+    symbol's whole history: the first envelope of an hour is compared with the
+    last envelope of the symbol's previous hour, and the last version of an
+    hour ends where the next hour's first version starts.
     """
     b = bronze(raw, BASIC_INFO, keep_envelope=True)
     attrs = F.struct(*[F.col(a) for a in PROFILE_ATTRS])
-    rows = b.select("symbol", attrs.alias("attrs"), F.col("_airbyte_extracted_at").alias("ts"),
-                    F.col("_airbyte_raw_id").alias("rid"), utc_day(F.col("_airbyte_extracted_at")).alias("day"))
-    in_day = Window.partitionBy("symbol", "day").orderBy("ts", "rid")
-    rows = rows.select("*", F.lag("attrs").over(in_day).alias("prev_attrs"))
-    day_last = rows.groupBy("symbol", "day").agg(F.max_by("attrs", F.struct("ts", "rid")).alias("last_attrs"))
-    prev_day = day_last.select("symbol", "day",
-                               F.lag("last_attrs").over(Window.partitionBy("symbol").orderBy("day"))
-                               .alias("prev_day_attrs"))
-    rows = rows.join(prev_day, ["symbol", "day"])
-    prev = F.coalesce(F.col("prev_attrs"), F.col("prev_day_attrs"))
-    starts = rows.where(prev.isNull() | (F.col("attrs") != prev)).select("symbol", "day", "attrs", "ts", "rid")
-    # valid_to: the next start in the same day, else the first start of the next day that has one.
-    next_in_day = F.lead("ts").over(Window.partitionBy("symbol", "day").orderBy("ts", "rid"))
-    day_first = starts.groupBy("symbol", "day").agg(F.min_by("ts", F.struct("ts", "rid")).alias("first_ts"))
-    next_day = day_first.select("symbol", "day", F.lead("first_ts").over(
-        Window.partitionBy("symbol").orderBy("day")).alias("next_day_ts"))
-    v = (starts.select("symbol", "day", "attrs", "ts", next_in_day.alias("next_in_day"))
-         .join(next_day, ["symbol", "day"])
+    rows = (b.select("symbol", attrs.alias("attrs"), F.col("_airbyte_extracted_at").alias("ts"),
+                     F.col("_airbyte_raw_id").alias("rid"))
+            .distinct()
+            .withColumn("slot", utc_hour(F.col("ts"))))
+    in_slot = Window.partitionBy("symbol", "slot").orderBy("ts", "rid")
+    rows = rows.select("*", F.lag("attrs").over(in_slot).alias("prev_attrs"))
+    slot_last = rows.groupBy("symbol", "slot").agg(F.max_by("attrs", F.struct("ts", "rid")).alias("last_attrs"))
+    prev_slot = slot_last.select("symbol", "slot",
+                                 F.lag("last_attrs").over(Window.partitionBy("symbol").orderBy("slot"))
+                                 .alias("prev_slot_attrs"))
+    rows = rows.join(prev_slot, ["symbol", "slot"])
+    prev = F.coalesce(F.col("prev_attrs"), F.col("prev_slot_attrs"))
+    starts = rows.where(prev.isNull() | (F.col("attrs") != prev)).select("symbol", "slot", "attrs", "ts", "rid")
+    # valid_to: the next start in the same hour, else the first start of the next hour that has one.
+    next_in_slot = F.lead("ts").over(Window.partitionBy("symbol", "slot").orderBy("ts", "rid"))
+    slot_first = starts.groupBy("symbol", "slot").agg(F.min("ts").alias("first_ts"))
+    next_slot = slot_first.select("symbol", "slot", F.lead("first_ts").over(
+        Window.partitionBy("symbol").orderBy("slot")).alias("next_slot_ts"))
+    v = (starts.select("symbol", "slot", "attrs", "ts", next_in_slot.alias("next_in_slot"))
+         .join(next_slot, ["symbol", "slot"])
          .select("symbol", "attrs", F.col("ts").alias("valid_from"),
-                 F.coalesce("next_in_day", "next_day_ts").alias("valid_to")))
+                 F.coalesce("next_in_slot", "next_slot_ts").alias("valid_to")))
     return v.select("symbol", *[F.col(f"attrs.{a}").alias(a) for a in PROFILE_ATTRS], "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"))
 
