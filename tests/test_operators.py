@@ -100,17 +100,22 @@ def test_asof_join_matches_brute_force(spark):
     ref = [("s%d" % rng.randint(0, 2), dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 30)), float(i))
            for i in range(60)]
     ref = list({(s, d): (s, d, v) for s, d, v in ref}.values())
+    ref += [("s1", None, 99.0), (None, dt.date(2024, 1, 5), 98.0)]
     probe = [("s%d" % rng.randint(0, 3), dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(-3, 33)), i)
              for i in range(80)]
+    # A hot key and time, NULL keys and NULL times.
+    probe += [("s1", dt.date(2024, 1, 20), 100 + i) for i in range(40)]
+    probe += [(None, dt.date(2024, 1, 9), 200), ("s1", None, 201), (None, None, 202)]
     r = spark.createDataFrame(ref, "symbol string, ref_date date, v double")
     p = spark.createDataFrame(probe, "symbol string, date date, i int")
-    got = sorted(tuple(x) for x in asof_join(p, r, ["symbol"], "date", "ref_date", ["ref_date", "v"]).collect())
+    got = sorted((tuple(x) for x in asof_join(p, r, ["symbol"], "date", "ref_date", ["ref_date", "v"]).collect()),
+                 key=str)
     want = []
     for s, d, i in probe:
-        cands = [x for x in ref if x[0] == s and x[1] <= d]
+        cands = [x for x in ref if s is not None and d is not None and x[0] == s and x[1] is not None and x[1] <= d]
         best = max(cands, key=lambda x: x[1]) if cands else (None, None, None)
         want.append((s, d, i, best[1], best[2]))
-    assert got == sorted(want)
+    assert got == sorted(want, key=str)
 
 
 def test_checks_count_nulls_and_repeats(spark):
