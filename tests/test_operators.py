@@ -10,6 +10,7 @@ from tickerforge.operators.latest import latest_per_key
 from tickerforge.operators.merge import merge_by_key, merge_latest, sync_schema
 from tickerforge.operators.numbering import dense_numbers
 from tickerforge.operators.quality import not_null_report, unique_report
+from tickerforge.plans.holdings import concentration
 from tickerforge.specs import JsonField
 
 FIELDS = (JsonField("s", "s", "text"), JsonField("i", "i", "int"), JsonField("f", "f", "float"))
@@ -131,3 +132,24 @@ def test_checks_count_nulls_and_repeats(spark):
 def test_half_even_examples(spark, value, expected):
     from tickerforge.functions.numeric import round2_half_even
     assert spark.range(1).select(round2_half_even(F.lit(value))).first()[0] == expected
+
+
+def test_concentration_matches_brute_force(spark):
+    rng = random.Random(5)
+    day = dt.date(2024, 3, 31)
+    rows = [("HOT", day, f"h{i}", rng.choice([0, 10, 10, 20, 35, 500])) for i in range(400)]
+    rows += [("FEW", day, f"h{i}", 7) for i in range(3)]
+    rows += [("ZERO", day, f"h{i}", 0) for i in range(12)]
+    rows += [("NULLS", day, "h0", None), ("NULLS", day, "h1", 4)]
+    df = spark.createDataFrame(rows, "symbol string, date date, holder string, shares bigint").repartition(8)
+    got = {r.symbol: (r.holders, r.total_shares, r.top10_shares, r.top10_share)
+           for r in concentration(df).collect()}
+    want = {}
+    for s in {r[0] for r in rows}:
+        shares = [r[3] for r in rows if r[0] == s]
+        present = [x for x in shares if x is not None]
+        total = sum(present) if present else None
+        ranked = sorted(shares, key=lambda x: (x is not None, x if x is not None else 0), reverse=True)[:10]
+        top = sum(x for x in ranked if x is not None)
+        want[s] = (len(shares), total, top, top / total if total else None)
+    assert got == want

@@ -18,12 +18,22 @@ def latest_positions(holders: DataFrame) -> DataFrame:
 
 
 def concentration(holders: DataFrame, k: int = 10) -> DataFrame:
-    """Per (symbol, date): holders, total shares, shares of the ``k`` largest holders and their share."""
+    """Per (symbol, date): holders, total shares, shares of the ``k`` largest holders and their share.
+
+    The ``k`` largest rows per group come from a ranking filtered to ``rank <=
+    k``, which Spark limits per group on the map side before the shuffle; they
+    are unioned with all rows and summed in one aggregate with partial
+    aggregation, so a group with very many holders is never sorted in one task.
+    """
+    rows = holders.select("symbol", "date", "shares")
     rank = F.row_number().over(Window.partitionBy("symbol", "date").orderBy(F.col("shares").desc()))
-    ranked = holders.select("symbol", "date", "shares", rank.alias("rank"))
-    agg = (ranked.groupBy("symbol", "date")
-           .agg(F.count(F.lit(1)).alias("holders"), F.sum("shares").alias("total_shares"),
-                F.sum(F.when(F.col("rank") <= k, F.col("shares")).otherwise(0)).alias("top10_shares")))
+    top = (rows.select("*", rank.alias("rank")).where(F.col("rank") <= k)
+           .select("symbol", "date", "shares", F.lit(True).alias("top")))
+    both = rows.select("*", F.lit(False).alias("top")).unionByName(top)
+    agg = (both.groupBy("symbol", "date")
+           .agg(F.count(F.when(~F.col("top"), F.lit(1))).alias("holders"),
+                F.sum(F.when(~F.col("top"), F.col("shares"))).alias("total_shares"),
+                F.coalesce(F.sum(F.when(F.col("top"), F.col("shares"))), F.lit(0)).alias("top10_shares")))
     return agg.select("symbol", "date", "holders", F.col("total_shares").cast("bigint").alias("total_shares"),
                       F.col("top10_shares").cast("bigint").alias("top10_shares"),
                       safe_ratio(F.col("top10_shares").cast("double"), F.col("total_shares").cast("double"))
