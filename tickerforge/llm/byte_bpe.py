@@ -14,15 +14,19 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerforge.llm.texts import map_texts, read_documents
+from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens of one recursive query, remembered pre-tokens of one worker, and ids of one decoding query.
-WORDS_PER_QUERY, WORDS_KEPT, IDS_PER_QUERY = 50_000, 500_000, 1_000_000
+WORDS_PER_QUERY, WORDS_KEPT, IDS_PER_QUERY = 50_000, 600_000, 1_000_000
+#: Text encoded at a time: larger slices repeat fewer words.
+SLICE_BYTES = 16 << 20
 #: A longer pre-token (in bytes) is merged with a heap: the recursive query rewrites the whole word at each merge.
 LONG_WORD = 400
 
@@ -47,8 +51,9 @@ SELECT word, list(id ORDER BY pos) AS ids FROM step WHERE NOT open GROUP BY word
 """
 
 JOIN_BYTES = """
-SELECT t.doc, string_agg(v.chars, '' ORDER BY t.pos) AS chars
-FROM tokens t JOIN vocabulary v ON v.id = t.id GROUP BY t.doc
+SELECT doc, string_agg(chars, '') AS chars
+FROM (SELECT t.doc, v.chars FROM tokens t JOIN vocabulary v ON v.id = t.id ORDER BY t.pos)
+GROUP BY doc
 """
 
 
@@ -65,7 +70,7 @@ class BytePairCoder:
         self._table("merges", dict(zip(("head", "tail", "merged"), np.array(pairs, np.int32).T)))
         self._table("vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()),
                                    "chars": [token.decode("latin-1") for token in self.ranks]})
-        self.known: dict[str, bytes] = {}
+        self.book = WordBook(self.tokenize, WORDS_KEPT)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def _table(self, name: str, columns: dict) -> None:
@@ -104,33 +109,46 @@ class BytePairCoder:
             offer(i)
         return [self.ranks[part] for part in parts if part is not None]
 
-    def learn(self, words: list[str]) -> None:
-        """Find and remember the ids of new pre-tokens."""
-        todo = []
-        for word in words:
-            raw = word.encode("utf-8", "replace")
-            if raw in self.ranks:
-                self.known[word] = np.int32(self.ranks[raw]).tobytes()
+    def tokenize(self, words: list[str]) -> list[bytes]:
+        """The ids of new pre-tokens."""
+        made, todo = [b""] * len(words), []
+        for i, word in enumerate(words):
+            raw = word.encode()
+            if (rank := self.ranks.get(raw)) is not None:
+                made[i] = rank.to_bytes(4, "little")
             elif len(raw) > LONG_WORD:
-                self.known[word] = np.array(self.merge_long(raw), np.int32).tobytes()
+                made[i] = np.array(self.merge_long(raw), "<i4").tobytes()
             else:
-                todo.append((word, raw))
+                todo.append((i, raw))
         for start in range(0, len(todo), WORDS_PER_QUERY):
             some = todo[start:start + WORDS_PER_QUERY]
-            text = np.frombuffer(b"".join(raw for _, raw in some), np.uint8)
+            text = np.frombuffer(b"".join([raw for _, raw in some]), np.uint8)
             word = np.repeat(np.arange(len(some), dtype=np.int32), [len(raw) for _, raw in some])
-            ids = self._query(MERGE_WORDS, "symbols", {"word": word, "pos": np.arange(len(text), dtype=np.int32),
-                                                       "id": self.byte_ids[text]})["ids"].combine_chunks()
-            flat, ends = ids.flatten().to_numpy().astype(np.int32).tobytes(), np.cumsum([0, *ids.value_lengths().to_pylist()]) * 4
-            self.known.update((word, flat[a:b]) for (word, _), a, b in zip(some, ends, ends[1:]))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as 32-bit integers; a null text has none."""
-        words = [self.split(text or "") for text in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        self.learn(list({word for found in words for word in found if word not in self.known}))
-        return [b"".join([self.known[word] for word in found]) for found in words]
+            found = self._query(MERGE_WORDS, "symbols", {"word": word, "pos": np.arange(len(text), dtype=np.int32),
+                                                         "id": self.byte_ids[text]})["ids"].combine_chunks()
+            ids, ends = found.flatten().to_numpy().tobytes(), (found.offsets.to_numpy() - found.offsets[0].as_py()) * 4
+            for (i, _), a, b in zip(some, ends[:-1].tolist(), ends[1:].tolist()):
+                made[i] = ids[a:b]
+        return made
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and where each text ends. A null text has none.
+
+        Texts are cut before single spaces, which are pre-token boundaries, and each distinct stretch is split by the
+        pattern once. Where a space follows other white space the pattern must see both: such a text is one stretch."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, r"[\s\x0b\x1c-\x1f\x85\p{Z}] ")
+        stretches = pc.split_pattern(texts, " ")
+        if pc.any(whole).as_py():
+            stretches = pc.if_else(whole, pc.split_pattern(texts, "\0never\0"), stretches)
+        codes, ends, words = distinct(stretches)
+        firsts = np.concatenate([[0], ends[:-1]])
+        opening, numbers = np.unique(codes[firsts], return_inverse=True)
+        codes = codes.copy()
+        codes[firsts] = len(words) + numbers  # a text's first stretch has no space before it
+        found = [self.split(" " + word) for word in words] + [self.split(words[i]) for i in opening]
+        known = self.book.look_up(list({piece for pieces in found for piece in pieces}))
+        return lay_out(codes, ends, [b"".join([known[piece] for piece in pieces]) for pieces in found], np.dtype("<i4"))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
         """The bytes of each of several id sequences laid end to end."""
@@ -156,11 +174,10 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def work(texts):
-        ids = coder(ranks.value).encode(texts)
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), np.int32))}
+        ids, ends = coder(ranks.value).encode(texts)
+        return {"ids": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)}
 
-    return map_texts(docs, work, "ids array<int>")
+    return map_texts(docs, work, "ids array<int>", SLICE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:

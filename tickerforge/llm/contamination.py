@@ -111,7 +111,7 @@ def search_block(docs: DataFrame, items: tuple[tuple[int, str], ...], edit_share
 
     def work(texts):
         search = index(shared.value, edit_share).search if shared.value else lambda text: []
-        return {"found": pa.array([search(normal(text)) for text in texts], FOUND)}
+        return {"found": pa.array([search(normal(text)) for text in texts.to_pylist()], FOUND)}
 
     kind = "array<struct<item_id: bigint, distance: int, item_chars: int, end: bigint>>"
     return map_texts(docs, work, f"found {kind}").select("doc_id", F.inline("found"))

@@ -93,7 +93,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     start, then kind. Null and empty texts have an empty array."""
     def work(texts):
         rows = []
-        for text in texts:
+        for text in texts.to_pylist():
             strong = strong_spans(text or "")
             spans = sorted(strong + linked_spans(text or "", strong))
             rows.append([{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in spans])

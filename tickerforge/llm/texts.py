@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerforge.sources.store import fresh_folder
 
+#: Text that a task turns into Python or numpy objects at a time.
 SLICE_BYTES = 4 << 20
 
 
@@ -18,23 +19,24 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a slice holds about SLICE_BYTES of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a slice holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
-        sizes = batch.column(column).cast(pa.large_binary()).fill_null(b"")
+        sizes = batch.column("text").cast(pa.large_binary()).fill_null(b"")
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
         start = 0
         while start < len(batch):
-            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
 
 
-def map_texts(docs: DataFrame, work: Callable[[list[str | None]], dict[str, pa.Array]], schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]], schema: str,
+              size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to the texts of each slice; its columns follow doc_id. ``schema`` lists them."""
     def run(batches):
-        for part in slices(batches):
-            made = work(part.column("text").to_pylist())
+        for part in slices(batches, size):
+            made = work(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made.values()], ["doc_id", *made])
 
     rows = docs.select("doc_id", "text")

@@ -14,20 +14,28 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from tickerforge.llm.texts import read_documents, slices
+from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 from tickerforge.sources.store import fresh_folder
 
 #: Ids in a block (a longer document makes a longer block), and words whose ids a worker remembers.
-BLOCK_IDS, WORDS_KEPT = 1 << 18, 500_000
-#: Control characters that str.split() takes for white space and the tokenizer does not.
-NOT_SPACE = "\x1c\x1d\x1e\x1f"
+BLOCK_IDS, WORDS_KEPT = 1 << 18, 600_000
+#: Text tokenized at a time: larger slices repeat fewer words.
+SLICE_BYTES = 16 << 20
+#: A full stop or comma at the end of a word is always a token of its own: cut off, it leaves fewer distinct words.
+LAST_SIGN = r"(\pL)([.,])(\s|$)"
+#: Texts to tokenize in one piece: with control characters that only Arrow takes for white space, or with what may be
+#: the name of a special token.
+NOT_WORDS = r"[\x1c-\x1f]|<\|"
 
 
 class EliasFano:
@@ -77,32 +85,24 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_buffer(tokenizer)
         self.type = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, text: str | None) -> bytes:
-        text = text or ""
-        if any(char in text for char in NOT_SPACE):
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, self.type).tobytes()
-        words = text.split()
-        try:
-            return b"".join([self.known[word] for word in words])
-        except KeyError:
-            self.learn(list({word for word in words if word not in self.known}))
-            return b"".join([self.known[word] for word in words])
-
-    def learn(self, words: list[str]) -> None:
+        self.book = WordBook(self.tokenize, WORDS_KEPT)
+
+    def tokenize(self, words: list[str]) -> list[bytes]:
         found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, self.type).tobytes()
         ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * self.type.itemsize
-        self.known.update((word, ids[a:b]) for word, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
-    def prepare(self, texts: list[str | None]) -> None:
-        """Learn the new words of many texts in one call."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = {word for text in texts if text for word in text.split()}.difference(self.known)
-        if new:
-            self.learn(list(new))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and where each text ends. A null text has none."""
+        texts = texts.fill_null("")
+        words = pc.utf8_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), LAST_SIGN, r"\1 \2\3"))
+        whole = pc.match_substring_regex(texts, NOT_WORDS)
+        if pc.any(whole).as_py():
+            words = pc.if_else(whole, pc.split_pattern(texts, "\0never\0"), words)
+        codes, ends, words = distinct(words)
+        known = self.book.look_up(words)
+        return lay_out(codes, ends, [known[word] for word in words], self.type)
 
 
 @lru_cache(maxsize=1)
@@ -125,32 +125,22 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
     def run(batches):
         words, shard, first = word_tokenizer(tokenizer.value), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], words.type).tobytes()
-        held, names = [], []
-
-        def block():
-            lengths = np.array([len(ids) for ids in held], np.int64) // words.type.itemsize
-            ends = EliasFano.encode(np.cumsum(lengths))
-            row = {"shard": shard, "first_id": first, "doc_ids": list(names), "n_ids": int(lengths.sum()),
-                   "width": words.type.itemsize, "ids": b"".join(held), "low_width": ends.low_width,
-                   "low": ends.low.tobytes(), "high": ends.high.tobytes()}
-            return row
-
-        size = 0
-        for part in slices(batches):
-            texts = part.column("text").to_pylist()
-            words.prepare(texts)
-            for name, text in zip(part.column("doc_id").to_pylist(), texts):
-                held.append(words.ids(text) + end)
-                names.append(name)
-                size += len(held[-1])
-                if size >= BLOCK_IDS * words.type.itemsize:
-                    yield pa.RecordBatch.from_pylist([row := block()], BLOCK_ARROW)
-                    first, size = first + row["n_ids"], 0
-                    held.clear()
-                    names.clear()
-        if held:
-            yield pa.RecordBatch.from_pylist([block()], BLOCK_ARROW)
+        for part in slices(batches, SLICE_BYTES):
+            ids, ends = words.encode(part.column("text"))
+            ends = ends + np.arange(1, len(ends) + 1)
+            stream = np.full(len(ids) + len(ends), end_id, words.type)
+            stream[np.delete(np.arange(len(stream)), ends - 1)] = ids
+            start = 0
+            while start < len(ends):
+                before = int(ends[start - 1]) if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_IDS, "right")))
+                bounds = EliasFano.encode(ends[start:stop] - before)
+                block = stream[before:ends[stop - 1]]
+                yield pa.RecordBatch.from_pylist([{
+                    "shard": shard, "first_id": first, "doc_ids": part.column("doc_id")[start:stop].to_pylist(),
+                    "n_ids": len(block), "width": words.type.itemsize, "ids": block.tobytes(),
+                    "low_width": bounds.low_width, "low": bounds.low.tobytes(), "high": bounds.high.tobytes()}], BLOCK_ARROW)
+                first, start = first + len(block), stop
 
     rows = docs.select("doc_id", "text").withColumn("tie", F.xxhash64("text"))
     (rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
