@@ -14,7 +14,7 @@ from bisect import bisect_left
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerforge.llm.texts import map_texts, read_documents
+from tickerforge.llm.texts import map_texts, read_documents, slices
 
 #: The kinds that stand alone, in their order at one position, then the parts that need a counterpart.
 KINDS = ("assign", "access", "hex", "identifier", "opaque", "endpoint")
@@ -116,3 +116,22 @@ def credential_report(spark: SparkSession, base: str) -> DataFrame:
     alone = F.filter("spans", lambda s: s["kind"].isin(*KINDS[:3]))
     return find_credentials(read_documents(spark, base)).select(
         "doc_id", *map(count, KINDS[:3]), F.sha2(joined(alone), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def mask_credentials(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """The same rows and columns, with every credential in ``text`` replaced by ``mask``. Overlapping ones share a mask."""
+    def masked(text: str) -> str:
+        strong = strong_spans(text)
+        made, done = [], 0
+        for start, _, end in sorted(strong + linked_spans(text, strong)):
+            if start >= done:
+                made += [text[done:start], mask]
+            done = max(done, end)
+        return "".join(made) + text[done:]
+
+    def run(batches):
+        for part in slices(batches):
+            texts = [text and masked(text) for text in part.column("text").to_pylist()]
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(run, docs.schema)
