@@ -11,6 +11,8 @@ by content, so that each string of LENGTH bytes holds one, and equal strings hol
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -21,6 +23,8 @@ from tickerforge.llm.texts import map_texts, read_documents, slices, stored
 LENGTH, GRAM = 100, 32
 #: Bytes before an anchor that a string through it may begin at; any so many positions in a row hold an anchor.
 BEFORE = LENGTH - GRAM
+#: Rows whose strings a task compares at a time, and rows of one anchor name that still count as few.
+GROUP_ROWS, CROWDED = 20_000, 50_000
 FACTOR = 0x9E3779B97F4A7C15
 #: What each byte counts for; the last entry stands for the space between documents.
 VALUES = np.array([(i + 1) * 0xD6E8FEB86659FD93 % (1 << 64) for i in range(257)], np.uint64)
@@ -116,10 +120,8 @@ def string_names(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return whole.T, ((begin >= BEFORE - before) & (begin + LENGTH <= BEFORE - before + sizes)).T
 
 
-def repeated_strings(table: pa.Table) -> pa.Table:
-    """Of the strings through one name, those that another row holds earlier, as byte ranges of their documents."""
-    table = table.sort_by([("doc_id", "ascending"), ("at", "ascending")])
-    names, inside = string_names(table)
+def later_strings(names: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and places of the strings whose name an earlier row has at the same place."""
     rows, begins = [], []
     for begin in range(BEFORE + 1):
         held = np.flatnonzero(inside[:, begin])
@@ -129,12 +131,54 @@ def repeated_strings(table: pa.Table) -> pa.Table:
         begins.append(np.full(later.sum(), begin - BEFORE))
     rows, begins = np.concatenate(rows), np.concatenate(begins)
     order = np.lexsort((begins, rows))
-    rows, begins = rows[order], begins[order]
-    first = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(begins, prepend=-LENGTH) != 1))
-    last = np.append(first[1:], len(rows))[:len(first)] - 1
-    at = np.array(table["at"])
-    return pa.table({"doc_id": np.array(table["doc_id"])[rows[first]], "start": at[rows[first]] + begins[first],
-                     "end": at[rows[last]] + begins[last] + LENGTH})
+    return rows[order], begins[order]
+
+
+def repeated_strings(found: DataFrame) -> DataFrame:
+    """Of the strings through one anchor name, those that another row holds earlier, as byte ranges of their documents.
+
+    Rows arrive sorted by name, and a task compares those of many names at once."""
+    def run(batches):
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                if sum(map(len, held)) < GROUP_ROWS:
+                    continue
+            if not held:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            grams = np.array(table["gram"])
+            cut = len(table) if batch is None else int(np.searchsorted(grams, grams[-1]))  # the last name may go on
+            held = table.slice(cut).to_batches()
+            if not cut:
+                continue
+            table = table.slice(0, cut)
+            names, inside = string_names(table)
+            rows, begins = later_strings(names ^ spread(grams[:cut].view(np.uint64))[:, None], inside)
+            first = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(begins, prepend=-LENGTH) != 1))
+            last = np.append(first[1:], len(rows))[:len(first)] - 1
+            at, docs = np.array(table["at"]), np.array(table["doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(docs[rows[first]]), pa.array(at[rows[first]] + begins[first]),
+                                              pa.array(at[rows[last]] + begins[last] + LENGTH)], ["doc_id", "start", "end"])
+
+    return (found.repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
+            .mapInArrow(run, "doc_id bigint, start bigint, end bigint"))
+
+
+def repeated_strings_of_many(found: DataFrame) -> DataFrame:
+    """The same for names with very many rows: Spark sorts every single string, so no task holds all rows of a name."""
+    def run(batches):
+        for batch in batches:
+            names, inside = string_names(pa.Table.from_batches([batch]))
+            rows, begins = np.nonzero(inside)
+            yield pa.RecordBatch.from_arrays([pa.array(names[rows, begins].view(np.int64)), pa.array(np.array(batch["doc_id"])[rows]),
+                                              pa.array(np.array(batch["at"])[rows] + begins - BEFORE)], ["name", "doc_id", "start"])
+
+    strings = found.mapInArrow(run, "name bigint, doc_id bigint, start bigint")
+    earlier = F.lag("start").over(Window.partitionBy("name").orderBy("doc_id", "start"))
+    return (strings.distinct().withColumn("earlier", earlier).where("earlier IS NOT NULL")
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -151,8 +195,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marks = stored(sorted_names.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("seen"), F.col("at"))).alias("seen"),
         F.collect_list(F.when(~F.col("seen"), F.struct("at", "gram"))).alias("open")), "marks")
+    places = marks.select("doc_id", F.explode("open").alias("place")).select("doc_id", "place.*")
+    crowded = stored(places.groupBy("gram").count().where(F.col("count") > CROWDED).select("gram", F.lit(True).alias("many")), "crowded")
     found = surroundings(docs.join(marks.where(F.size("open") > 0).select("doc_id", "open"), "doc_id"))
-    parted = found.groupBy("gram").applyInArrow(repeated_strings, "doc_id bigint, start bigint, end bigint")
+    found = stored(found.join(crowded, "gram", "left"), "surroundings")
+    parted = repeated_strings(found.where("many IS NULL").drop("many")).unionAll(repeated_strings_of_many(found.where("many").drop("many")))
     whole = marks.select("doc_id", F.explode("seen").alias("at")).select(
         "doc_id", F.greatest(F.col("at") - BEFORE, F.lit(0)).cast("bigint").alias("start"), (F.col("at") + LENGTH).cast("bigint").alias("end"))
     return whole.unionAll(parted).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

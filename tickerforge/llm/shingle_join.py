@@ -29,7 +29,7 @@ from tickerforge.llm.texts import map_texts, read_documents, slices, stored
 SIMILAR = 80
 RADIUS = 1 - SIMILAR / 100
 #: Texts in a region that is compared pair by pair, and the first round's pivots in a larger one (doubled each round).
-SMALL_REGION, FIRST_PIVOTS = 256, 16
+SMALL_REGION, FIRST_PIVOTS = 256, 4
 #: Cells of the table of shingle counts, by the leading bits of the hash, and its rows while it is summed.
 COUNT_BITS, COUNT_ROWS = 20, 64
 SLICE_BYTES = 16 << 20
@@ -123,10 +123,12 @@ def split_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
     Each round compares some texts, the pivots, with their whole region. A pivot is then done. The other texts stay as
     long as their region holds texts that are not connected and that the triangle inequality lets be near."""
     links, pivots = None, FIRST_PIVOTS
-    regions = regions.withColumn("component", F.col("doc_id"))
+    shared = regions.groupBy("doc_id").agg(F.count("*").alias("regions"))
+    regions = stored(regions.join(shared, "doc_id").withColumn("component", F.col("doc_id")), "regions")
     while not regions.isEmpty():
-        # Texts outside the region's largest group so far come first; the same hash everywhere lets regions share pivots.
-        order = Window.partitionBy("shingle").orderBy("crowd", F.xxhash64("doc_id"), "doc_id")
+        # Texts outside the region's largest group so far come first, then those in the middle of the others: a text that
+        # most others were copied from lies in most of their regions.
+        order = Window.partitionBy("shingle").orderBy("crowd", F.desc("regions"), "doc_id")
         crowds = regions.groupBy("shingle", "component").agg(F.count("*").alias("crowd"))
         chosen = (regions.join(crowds, ["shingle", "component"]).withColumn("place", F.row_number().over(order))
                   .where(F.col("place") <= pivots).select("shingle", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("pivot_size"), "place"))
@@ -143,7 +145,7 @@ def split_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
                 .join(groups, "doc_id", "left").withColumn("component", F.coalesce("group", "doc_id"))
                 .join(first, "shingle").join(distances, ["doc_id", "first"], "left"))
         # A text too long or too short for the first pivot has no distance to it and may be anywhere.
-        left = stored(left.select("shingle", "doc_id", "n_shingles", "component", "distance"), "regions")
+        left = stored(left.select("shingle", "doc_id", "n_shingles", "regions", "component", "distance"), "regions")
         crowds = left.groupBy("shingle", "component").agg(
             F.count("*").alias("crowd"), F.min(F.coalesce("distance", F.lit(0.0))).alias("near"), F.max(F.coalesce("distance", F.lit(1.0))).alias("far"))
         largest = crowds.groupBy("shingle").agg(F.max_by("component", F.struct("crowd", "component")).alias("largest"), F.count("*").alias("groups"))
@@ -151,7 +153,7 @@ def split_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
                   .groupBy("shingle", "largest").agg(F.min("near").alias("near"), F.max("far").alias("far")))
         reach = F.col("distance").isNull() | F.col("distance").between(F.col("near") - RADIUS - 1e-9, F.col("far") + RADIUS + 1e-9)
         regions = stored(left.join(others, "shingle").where((F.col("component") != F.col("largest")) | reach)
-                         .select("shingle", "doc_id", "n_shingles", "component"), "regions")
+                         .select("shingle", "doc_id", "n_shingles", "regions", "component"), "regions")
         pivots *= 2
     return links
 
