@@ -4,11 +4,25 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 from tickerforge.llm.texts import stored
 
 
+def lowest_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For ``size`` rows, the lowest row number that each one reaches. ``linked`` says which of the rows ``left`` and
+    ``right`` are linked."""
+    group = np.arange(size)
+    while len(left) and len(right):
+        before = group.copy()
+        group[left] = np.minimum(group[left], np.where(linked, group[right], size).min(1))
+        np.minimum.at(group, right, np.where(linked, group[left][:, None], size).min(0))
+        if (group == before).all():
+            break
+    return group
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node of the edges ``a``, ``b``.
 

@@ -6,8 +6,8 @@ Links join texts at distance RADIUS or less (similarity 0.8 or more). The join n
    shingle. Each text belongs to the region of its rarest shingle, and is copied to the regions of its next rarest ones
    as far as the radius reaches: two linked texts differ in at most a fifth of their shingles, so they meet in at least
    one region. Rare shingles come first, so passages that many texts share make no large regions.
-2. **Recursion.** A region of many texts is split by texts as pivots. Their distances to all others give links, and by
-   the triangle inequality only texts whose distances to a pivot lie within RADIUS of each other can still be linked.
+2. **Recursion.** Regions of many texts are joined again with whole texts as pivots. Distances to a pivot give links, and
+   by the triangle inequality only texts whose distances to it lie within RADIUS of each other can still be linked.
    Texts near the border of a group stay in play; those that can only meet their own group leave.
 3. **Verification.** Pairs left in small regions are compared by their whole shingle sets.
 
@@ -21,15 +21,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tickerforge.llm.components import components
+from tickerforge.llm.components import components, lowest_linked
 from tickerforge.llm.shingles import shingle_hashes, shingle_sets
 from tickerforge.llm.texts import map_texts, read_documents, slices, stored
 
 #: Least similarity of linked texts, in hundredths, and the greatest distance that follows.
 SIMILAR = 80
 RADIUS = 1 - SIMILAR / 100
-#: Texts in a region that is compared pair by pair, and the first round's pivots in a larger one (doubled each round).
-SMALL_REGION, FIRST_PIVOTS = 256, 4
+#: Texts in a region that is compared pair by pair; pivots of larger ones, and texts in a block of them.
+SMALL_REGION, PIVOTS, BLOCK = 256, 4, 256
 #: Cells of the table of shingle counts, by the leading bits of the hash, and its rows while it is summed.
 COUNT_BITS, COUNT_ROWS = 20, 64
 SLICE_BYTES = 16 << 20
@@ -117,45 +117,67 @@ def ordered_pairs(rows: DataFrame, one: str, two: str) -> DataFrame:
     return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
-def split_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
+def compare_blocks(table: pa.Table) -> pa.Table:
+    """Links between the texts of two blocks, as one edge from each linked text to the first text of its group."""
+    sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in table["own"]]
+    sizes, ids, side = np.array(list(map(len, sets))), np.array(table["doc_id"]), np.array(table["side"])
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    held = [np.concatenate([sets[i] for i in rows]) if len(rows) else np.zeros(0, np.uint64) for rows in (left, right)]
+    common = np.intersect1d(*held)
+    marks = []
+    for rows, hashes in zip((left, right), held):
+        place = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
+        known = common[place] == hashes if len(common) else np.zeros(len(hashes), bool)
+        marks.append(np.zeros((len(rows), len(common)), np.float32))
+        marks[-1][np.repeat(np.arange(len(rows)), sizes[rows])[known], place[known]] = 1
+    shared = marks[0] @ marks[1].T
+    linked = (100 * shared >= SIMILAR * (sizes[left][:, None] + sizes[right] - shared)) & (ids[left][:, None] != ids[right])
+    group = lowest_linked(linked, left, right, len(ids))
+    at = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"a": ids[at], "b": ids[group[at]]})
+
+
+def join_large_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
     """Links within large regions (columns shingle, doc_id, n_shingles), as ``a``, ``b``.
 
-    Each round compares some texts, the pivots, with their whole region. A pivot is then done. The other texts stay as
-    long as their region holds texts that are not connected and that the triangle inequality lets be near."""
-    links, pivots = None, FIRST_PIVOTS
-    shared = regions.groupBy("doc_id").agg(F.count("*").alias("regions"))
-    regions = stored(regions.join(shared, "doc_id").withColumn("component", F.col("doc_id")), "regions")
-    while not regions.isEmpty():
-        # Texts outside the region's largest group so far come first, then those in the middle of the others: a text that
-        # most others were copied from lies in most of their regions.
-        order = Window.partitionBy("shingle").orderBy("crowd", F.desc("regions"), "doc_id")
-        crowds = regions.groupBy("shingle", "component").agg(F.count("*").alias("crowd"))
-        chosen = (regions.join(crowds, ["shingle", "component"]).withColumn("place", F.row_number().over(order))
-                  .where(F.col("place") <= pivots).select("shingle", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("pivot_size"), "place"))
-        chosen = stored(chosen, "pivots")
-        met = regions.join(chosen, "shingle").where((F.col("doc_id") != F.col("pivot")) & compatible("n_shingles", "pivot_size"))
-        found = compare.distances(ordered_pairs(met, "doc_id", "pivot"))
-        new = found.where("linked").select("a", "b")
-        links = new if links is None else links.unionAll(new)
-        groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-        first = chosen.where("place = 1").select("shingle", F.col("pivot").alias("first"))
-        distances = found.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), "distance").unionAll(
-            found.select(F.col("b").alias("doc_id"), F.col("a").alias("first"), "distance"))
-        left = (regions.drop("component").join(chosen.select("shingle", F.col("pivot").alias("doc_id")), ["shingle", "doc_id"], "left_anti")
-                .join(groups, "doc_id", "left").withColumn("component", F.coalesce("group", "doc_id"))
-                .join(first, "shingle").join(distances, ["doc_id", "first"], "left"))
-        # A text too long or too short for the first pivot has no distance to it and may be anywhere.
-        left = stored(left.select("shingle", "doc_id", "n_shingles", "regions", "component", "distance"), "regions")
-        crowds = left.groupBy("shingle", "component").agg(
-            F.count("*").alias("crowd"), F.min(F.coalesce("distance", F.lit(0.0))).alias("near"), F.max(F.coalesce("distance", F.lit(1.0))).alias("far"))
-        largest = crowds.groupBy("shingle").agg(F.max_by("component", F.struct("crowd", "component")).alias("largest"), F.count("*").alias("groups"))
-        others = (crowds.join(largest.where("groups > 1"), "shingle").where("component <> largest")
-                  .groupBy("shingle", "largest").agg(F.min("near").alias("near"), F.max("far").alias("far")))
-        reach = F.col("distance").isNull() | F.col("distance").between(F.col("near") - RADIUS - 1e-9, F.col("far") + RADIUS + 1e-9)
-        regions = stored(left.join(others, "shingle").where((F.col("component") != F.col("largest")) | reach)
-                         .select("shingle", "doc_id", "n_shingles", "regions", "component"), "regions")
-        pivots *= 2
-    return links
+    Regions that overlap are joined as one area. First all texts of an area are compared with its pivots. Texts that this
+    leaves outside the area's largest group are then compared, block by block, with each other and with those members of
+    the group that the triangle inequality lets be near them."""
+    leader = regions.groupBy("shingle").agg(F.min("doc_id").alias("b"))
+    areas = components(regions.join(leader, "shingle").select(F.col("doc_id").alias("a"), "b"))
+    texts = (regions.groupBy("doc_id", "n_shingles").agg(F.count("*").alias("regions"))
+             .join(areas.select(F.col("node").alias("doc_id"), F.col("component").alias("area")), "doc_id"))
+    texts = stored(texts, "area-texts")
+    # The text that most others were copied from lies in most of their regions.
+    place = F.row_number().over(Window.partitionBy("area").orderBy(F.desc("regions"), "doc_id"))
+    pivots = stored(texts.withColumn("place", place).where(F.col("place") <= PIVOTS)
+                    .select("area", "place", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("pivot_size")), "pivots")
+    met = texts.join(pivots, "area").where((F.col("doc_id") != F.col("pivot")) & compatible("n_shingles", "pivot_size"))
+    found = compare.distances(ordered_pairs(met, "doc_id", "pivot"))
+    links = found.where("linked").select("a", "b")
+    groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    first = pivots.where("place = 1").select("area", F.col("pivot").alias("first"))
+    distances = found.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), "distance").unionAll(
+        found.select(F.col("b").alias("doc_id"), F.col("a").alias("first"), "distance"))
+    # A text too long or too short for the first pivot has no distance to it and may be anywhere.
+    texts = stored(texts.join(groups, "doc_id", "left").join(first, "area").join(distances, ["doc_id", "first"], "left")
+                   .select("area", "doc_id", F.coalesce("group", "doc_id").alias("group"), "distance"), "grouped-texts")
+    sizes = texts.groupBy("area", "group").agg(
+        F.count("*").alias("size"), F.min(F.coalesce("distance", F.lit(0.0))).alias("near"), F.max(F.coalesce("distance", F.lit(1.0))).alias("far"))
+    largest = sizes.groupBy("area").agg(F.max_by("group", F.struct("size", "group")).alias("largest"), F.sum("size").alias("texts"))
+    rest = (sizes.join(largest, "area").where("group <> largest").groupBy("area", "largest", "texts")
+            .agg(F.sum("size").alias("outside"), F.min("near").alias("near"), F.max("far").alias("far")))
+    outside = F.col("group") != F.col("largest")
+    reach = F.col("distance").isNull() | F.col("distance").between(F.col("near") - RADIUS - 1e-9, F.col("far") + RADIUS + 1e-9)
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    open_texts = stored(texts.join(rest, "area").where(outside | reach), "open-texts")
+    left = open_texts.where(outside).select("area", own("outside").alias("row"), every("texts").alias("column"), "doc_id", F.lit(0).alias("side"))
+    right = open_texts.select("area", every("outside").alias("row"), own("texts").alias("column"), "doc_id", F.lit(1).alias("side"))
+    more = (left.unionAll(right).join(compare.sets, "doc_id").groupBy("area", "row", "column")
+            .applyInArrow(compare_blocks, "a bigint, b bigint"))
+    return links.unionAll(stored(more, "block-links"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -176,8 +198,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).unionAll(large.select("doc_id")).distinct()
     compare = Comparison(docs, wanted)
     links = compare.distances(pairs).where("linked").select("a", "b")
-    if (more := split_regions(large.drop("size"), compare)) is not None:
-        links = links.unionAll(more)
+    if not large.isEmpty():
+        links = links.unionAll(join_large_regions(large.drop("size"), compare))
     groups = (single.select("signature", "doc_id").join(components(links), F.col("doc_id") == F.col("node"), "left")
               .select("signature", F.coalesce("component", "doc_id").alias("group")))
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerforge.llm.components import components
+from tickerforge.llm.components import components, lowest_linked
 from tickerforge.llm.texts import stored
 
 COSINE = 0.95
@@ -79,13 +79,7 @@ def join_parts(table: pa.Table) -> pa.Table:
     found[left] += linked @ copies[right]
     if first != second:
         found[right] += copies[left] @ linked
-    group = np.arange(len(ids))
-    while len(left) and len(right):  # spread the lowest row number over links until nothing changes
-        before = group.copy()
-        group[left] = np.minimum(group[left], np.where(linked, group[right], len(ids)).min(1))
-        np.minimum.at(group, right, np.where(linked, group[left][:, None], len(ids)).min(0))
-        if (group == before).all():
-            break
+    group = lowest_linked(linked, left, right, len(ids))
     at = np.flatnonzero(found)
     return pa.table({"id": ids[at], "links": found[at], "first": ids[group[at]]})
 
