@@ -45,39 +45,69 @@ def best_end(masks: dict[str, int], length: int, text: str, budget: int) -> tupl
     return best
 
 
+def char_masks(text: str) -> dict[str, int]:
+    """For each character, the places in a pattern that hold it."""
+    masks: dict[str, int] = {}
+    for i, char in enumerate(text):
+        masks[char] = masks.get(char, 0) | 1 << i
+    return masks
+
+
 class ItemIndex:
-    """The pieces of some benchmark items in one automaton."""
+    """The pieces of some benchmark items in one automaton.
+
+    A piece that occurs is checked in ever wider surroundings. Halve an item's pieces again and again: m pieces with less
+    than m edits have a half to which the same applies. So a copy within the budget has a piece that occurs unchanged in
+    a pair with at most one edit, and so on up to the whole item. Most chance hits end at the first short comparison."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], edit_share: float):
         self.items, pieces = [], {}
-        for item_id, text in items:
-            length, budget = len(text), int(len(text) * edit_share)
-            masks: dict[str, int] = {}
-            for i, char in enumerate(text):
-                masks[char] = masks.get(char, 0) | 1 << i
-            cuts = [length * i // (budget + 1) for i in range(budget + 2)]
-            for a, b in zip(cuts, cuts[1:]):
-                pieces.setdefault(text[a:b], []).append((len(self.items), b))
-            self.items.append((item_id, length, budget, masks))
+        self.masks: dict[tuple[int, int, int], dict[str, int]] = {}
+        for k, (item_id, text) in enumerate(items):
+            budget = int(len(text) * edit_share)
+            cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
+            for piece in range(budget + 1):
+                pieces.setdefault(text[cuts[piece]:cuts[piece + 1]], []).append((k, piece))
+            self.items.append((item_id, text, cuts))
         self.find = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.find.add_word(piece, places)
         self.find.make_automaton()
 
+    def part_end(self, k: int, low: int, high: int, piece: int, end: int, text: str) -> tuple[int, int] | None:
+        """The least edits of pieces ``low`` to ``high`` of an item around a hit of ``piece`` that ends at ``end``, and
+        where that copy ends; None above their budget."""
+        _, item, cuts = self.items[k]
+        if (masks := self.masks.get((k, low, high))) is None:
+            masks = self.masks[k, low, high] = char_masks(item[cuts[low]:cuts[high]])
+        budget = high - low - 1
+        start = max(0, end - (cuts[piece + 1] - cuts[low]) - budget)
+        found = best_end(masks, cuts[high] - cuts[low], text[start:end + cuts[high] - cuts[piece + 1] + budget], budget)
+        return found and (found[0], start + found[1])
+
     def search(self, text: str) -> list[dict]:
         """The best copy of each item in a normalised text."""
         best, done = {}, {}
-        for end, places in self.find.iter(text):
-            for k, piece_end in places:
-                item_id, length, budget, masks = self.items[k]
-                start = end + 1 - piece_end - budget
-                if k in done and 0 <= start - done[k] <= budget:  # the last search of this item has covered the place
+        for last, places in self.find.iter(text):
+            end = last + 1
+            for k, piece in places:
+                item_id, item, cuts = self.items[k]
+                start = end - cuts[piece + 1]
+                if done.get(k) == start:  # the whole item has been compared at this place
                     continue
-                stretch = text[max(0, start):max(0, start) + length + 4 * budget + 1]
-                done[k] = start
-                found = best_end(masks, length, stretch, budget)
-                if found and (k not in best or found[0] < best[k]["distance"]):
-                    best[k] = {"item_id": item_id, "distance": found[0], "item_chars": length, "end": max(0, start) + found[1]}
+                low, high, halves = 0, len(cuts) - 1, []
+                while high - low > 1:
+                    halves.append((low, high))
+                    middle = (low + high) // 2
+                    low, high = (low, middle) if piece < middle else (middle, high)
+                found = (0, end)
+                for low, high in reversed(halves):
+                    if (found := self.part_end(k, low, high, piece, end, text)) is None:
+                        break
+                else:
+                    done[k] = start
+                    if k not in best or found[0] < best[k]["distance"]:
+                        best[k] = {"item_id": item_id, "distance": found[0], "item_chars": len(item), "end": found[1]}
         return list(best.values())
 
 

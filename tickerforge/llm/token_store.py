@@ -28,7 +28,7 @@ from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 from tickerforge.sources.store import fresh_folder
 
 #: Ids in a block (a longer document makes a longer block), and words whose ids a worker remembers.
-BLOCK_IDS, WORDS_KEPT = 1 << 18, 600_000
+BLOCK_IDS, WORDS_KEPT = 1 << 18, 1_200_000
 #: Text tokenized at a time: larger slices repeat fewer words.
 SLICE_BYTES = 16 << 20
 #: A full stop or comma at the end of a word is always a token of its own: cut off, it leaves fewer distinct words.
