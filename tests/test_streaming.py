@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tickerforge.plans.silver import build_silver
 from tickerforge.sources.replay import slice_in_order, slices_glob, write_slice
 from tickerforge.sources.store import TableStore, fresh_folder
 from tickerforge.plans.landing import load_runs
-from tickerforge.sources.tables import ENVELOPE_COLUMNS, read_payloads, read_raw
+from tickerforge.sources.tables import ENVELOPE_COLUMNS, PAYLOAD_SCHEMA, read_payloads, read_raw
 from tickerforge.specs import ENTITIES, PRICE_DATA
 from tickerforge.streaming import envelopes, payloads, prices
 
@@ -85,7 +86,7 @@ def test_streamed_captures_give_the_batch_landing_tables(spark, odd):
     folder = feed(spark, captures, 3)
     work = fresh_folder(spark, "ingest")
     store = TableStore(spark, work)
-    got = payloads.ingest_payloads(spark, slices_glob(folder), store, os.path.join(work, "_ck"))
+    got = payloads.ingest_payloads(spark, slices_glob(folder), store, os.path.join(work, "_ck"), finished=True)
     want = load_runs(captures).tables
     for name, entity in ENTITIES.items():
         values = [n for n, _ in entity.landing_columns if n != "id"]
@@ -100,5 +101,34 @@ def test_complete_runs_wait_for_a_later_run(spark):
             (3, "2024-01-01 12:00:00"), (3, "2024-01-01 11:59:59")]
     pending = spark.createDataFrame(rows, "run_id bigint, t string").selectExpr("run_id", "timestamp(t) AS captured_at")
     assert sorted(r.run_id for r in payloads.complete_runs(pending).collect()) == [1, 2]
-    assert sorted(r.run_id for r in payloads.complete_runs(pending, drained=True).collect()) == [1, 2, 3]
+    assert sorted(r.run_id for r in payloads.complete_runs(pending, finished=True).collect()) == [1, 2, 3]
     assert payloads.complete_runs(pending.where("run_id = 3")).count() == 0
+
+
+def test_restarted_ingest_loads_every_file_and_whole_runs_only(spark, monkeypatch):
+    """Three drains of one checkpoint; the landing load itself is replaced by a list of what it is given."""
+    monkeypatch.setattr(payloads, "create_landing", lambda spark, store: None)
+    monkeypatch.setattr(payloads, "run_landing_load",
+                        lambda spark, captures, store, mark: store.write("given", captures.select("run_id", "capture_id"), mark))
+    monkeypatch.setattr(TableStore, "read_set", lambda *args: None)
+    work = fresh_folder(spark, "restarts")
+    store, folder = TableStore(spark, work), os.path.join(work, "_feed")
+    given = []
+    for i, part in enumerate([[(1, 10, 0), (1, 11, 1), (2, 20, 60)], [(2, 21, 61)], [(3, 30, 120)]]):
+        rows = [{"run_id": run, "capture_id": capture, "captured_at": dt.datetime(2024, 1, 1) + dt.timedelta(minutes=at)}
+                for run, capture, at in part]
+        write_slice(spark.createDataFrame([tuple(row.get(f.name) for f in PAYLOAD_SCHEMA) for row in rows], PAYLOAD_SCHEMA), folder, i)
+        payloads.ingest_payloads(spark, slices_glob(folder), store, os.path.join(work, "_ck"), finished=i == 2)
+        given.append(sorted(r.capture_id for r in store.read_versions("given").collect()))
+    assert given == [[10, 11], [10, 11], [10, 11, 20, 21, 30]]
+
+
+def test_two_streams_share_a_store(spark, odd):
+    """Both streams number their batches from 0; the second one's first batch must still be stored."""
+    raw = read_raw(spark, odd, PRICE_DATA.raw_table).where(F.col("_airbyte_raw_id") < "4")
+    store = TableStore(spark, fresh_folder(spark, "shared"))
+    prices.PriceRefresh(store, stream="one")(raw.where(F.col("_airbyte_raw_id") < "1"), 0)
+    before = prices.stored_gold(store).count()
+    prices.PriceRefresh(store, stream="two")(raw, 0)
+    assert len(store.versions(prices.GOLD_BY_BANK)) == 2
+    assert prices.stored_gold(store).count() > before

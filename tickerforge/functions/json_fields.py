@@ -20,7 +20,7 @@ from tickerforge.specs import JsonField
 
 # Integers are read through a wide decimal so that exponent forms such as
 # 2.81534E9 and values beyond 2^53 keep every digit before the cut to bigint.
-_INT_VIA = T.DecimalType(38, 9)
+_INT_VIA = T.DecimalType(38, 18)
 
 # Non-numeric tokens (NaN, Infinity) are not JSON numbers.
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false"}

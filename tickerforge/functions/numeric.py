@@ -21,11 +21,12 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(num / den)
 
 
-def exact_mean(x: Column) -> Column:
+def exact_mean(x: Column, whole: bool = False) -> Column:
     """Mean of a double or integer column, independent of summation order.
 
-    Values are summed as ``decimal(38,18)`` (exact for the shortest decimal
-    form of each double), so the mean does not change with partitioning,
-    batch boundaries or replays; it is converted back to a double at the end.
+    Values are summed as decimals (exact for the shortest decimal form of each
+    double), so the mean does not change with partitioning, batch boundaries or
+    replays; the sum is divided as a double.  ``whole`` is for integers, whose
+    sums may then have 38 digits instead of 20.
     """
-    return F.avg(x.cast("decimal(38,18)")).cast("double")
+    return F.sum(x.cast("decimal(38,0)" if whole else "decimal(38,18)")).cast("double") / F.count(x)

@@ -24,7 +24,7 @@ def summarize_by_bank(prices: DataFrame) -> DataFrame:
     """Per symbol and month: mean open, close and volume, newest month first within a symbol."""
     agg = (prices.groupBy("symbol", month_start(F.col("date")).alias("month"))
            .agg(exact_mean(F.col("open_price")).alias("o"), exact_mean(F.col("close_price")).alias("c"),
-                exact_mean(F.col("volume")).alias("v")))
+                exact_mean(F.col("volume"), whole=True).alias("v")))
     return agg.select("symbol", "month",
                       round2_half_even(F.col("o")).alias("avg_open_price"),
                       round2_half_even(F.col("c")).alias("avg_close_price"),
@@ -39,7 +39,7 @@ def summarize_by_month(prices: DataFrame) -> DataFrame:
     """Per month: mean open, close and volume over all symbol-days."""
     agg = (prices.groupBy(month_start(F.col("date")).alias("month"))
            .agg(exact_mean(F.col("open_price")).alias("o"), exact_mean(F.col("close_price")).alias("c"),
-                exact_mean(F.col("volume")).alias("v")))
+                exact_mean(F.col("volume"), whole=True).alias("v")))
     return agg.select("month",
                       round2_half_even(F.col("o")).alias("avg_open_price"),
                       round2_half_even(F.col("c")).alias("avg_close_price"),

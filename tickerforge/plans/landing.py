@@ -26,6 +26,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,7 +189,7 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    order_fields = ["run_key", "captured_at", "capture_id", "pos"]
+    order_fields = ["run_key", "captured_at", "pos", "capture_id"]
     rest = [v for v in values if v not in keys]
     latest = (rows.where(~any_null).groupBy(*keys).agg(
         F.max(F.struct(*order_fields, *rest)).alias(_W),
@@ -296,32 +298,32 @@ def landing_store(spark: SparkSession, warehouse: str | None = None) -> TableSto
 
 
 def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore,
-                     version: int | None = None) -> LandingLoad:
+                     mark: str | None = None) -> LandingLoad:
     """Load all runs into the stored landing set and record the outcome.
 
     Violations are written first and the run outcomes are judged from the
     stored violations; the upserts then read the stored outcomes, so the
     checks run once however many tables are written.  The five tables are
     written as one set.  Everything returned is read back from the store.
-    With ``version`` (a micro-batch id) every write lands on that version and
-    the load starts from the landing set before it, so a replay is a no-op.
+    ``mark`` names the micro-batch that brought the captures, if any: its
+    replay finds every write in place.
     """
     stored = None
-    if store.current(LANDING, version) is not None:
-        stored = {name: store.read_set(LANDING, name, version) for name in ENTITIES}
-    records = store.write_set(RECORDS, run_records(payloads), version)
-    order = store.write(f"{RUNS}_order", run_order(payloads), version)
+    if store.exists(LANDING):
+        stored = {name: store.read_set(LANDING, name) for name in ENTITIES}
+    records = store.write_set(RECORDS, run_records(payloads), mark)
+    order = store.write(f"{RUNS}_order", run_order(payloads), mark)
     bad = constraint_violations(records)
     fk = foreign_key_violations(records, order, bad, stored[BASIC_INFO.name] if stored else None)
     violations = store.write(VIOLATIONS, bad.select("run_id", "entity", "capture_id", "pos", "rule").unionByName(
-        fk.select("run_id", "entity", "capture_id", "pos", F.lit("foreign_key").alias("rule"))), version)
+        fk.select("run_id", "entity", "capture_id", "pos", F.lit("foreign_key").alias("rule"))), mark)
     bad = violations.where(F.col("rule") != "foreign_key")
     fk = violations.where(F.col("rule") == "foreign_key")
-    runs = store.write(RUNS, judge_runs(order, bad, fk), version)
+    runs = store.write(RUNS, judge_runs(order, bad, fk), mark)
     accepted = runs.where("accepted")
     tables = store.write_set(LANDING, {
         name: upsert(ENTITIES[name], records[name], accepted, stored.get(name) if stored else None)
-        for name in ENTITIES}, version)
+        for name in ENTITIES}, mark)
     return LandingLoad(tables, runs, bad, fk, records, stored)
 
 
@@ -424,11 +426,9 @@ def cascade_delete_symbols(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    parts = [df.select(F.lit(t).alias("table_name")) for t, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias(name))
+    """Rows per table; an empty table counts 0."""
+    parts = [df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name) for t, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def replicate_landing_to_raw(spark: SparkSession, base: str, run_ts: dt.datetime | None = None) -> DataFrame:

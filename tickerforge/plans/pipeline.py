@@ -77,11 +77,11 @@ def hourly_run(spark: SparkSession, payloads: DataFrame, store: TableStore,
                run_ts: dt.datetime | None = None) -> DataFrame:
     """One hourly run over captured payloads; returns the per-bank monthly summary."""
     create_landing(spark, store)
+    load = run_landing_load(spark, payloads, store)  # fails on an invalid bar date before anything else is stored
     errors = store.write(SECTION_ERRORS, section_errors(payloads))
     dropped = errors.count()
     if dropped:
         log.warning("dropped %d holder or rating sections with invalid dates", dropped)
-    load = run_landing_load(spark, payloads, store)
     if run_ts is None:
         run_ts = latest_instant(payloads, "captured_at")
     raws = write_raw(store, replicate({n: landing_columns(ENTITIES[n], df) for n, df in load.tables.items()},

@@ -138,7 +138,7 @@ def by_sector(prices: DataFrame, profiles: DataFrame) -> DataFrame:
     j = prices.join(profiles.select("symbol", "sector", "industry"), "symbol")
     agg = (j.groupBy("sector", "industry", month_start(F.col("date")).alias("month"))
            .agg(F.countDistinct("symbol").alias("banks"), exact_mean(F.col("close_price")).alias("c"),
-                exact_mean(F.col("volume")).alias("v")))
+                exact_mean(F.col("volume"), whole=True).alias("v")))
     return agg.select("sector", "industry", "month", "banks",
                       round2_half_even(F.col("c")).alias("avg_close_price"),
                       round2_half_even(F.col("v")).alias("avg_volume"))

@@ -4,9 +4,9 @@ Parquet cannot be updated in place, and Spark refuses to overwrite a folder it
 is reading.  A stored table is therefore a folder of versions,
 ``<root>/<table>/v<number>``; a merge reads the current version and writes the
 next one.  A version counts only once its ``_SUCCESS`` marker exists, so a job
-that fails half way leaves the previous version current.  Writers pass an
-explicit version number (a run or micro-batch id) when they need a replay to
-land on the same folder.
+that fails half way leaves the previous version current.  Numbers always
+count on, whoever writes.  A stream names each micro-batch in a mark; a replay
+of that batch finds the folder with its mark and writes nothing.
 
 The root comes from the session: ``spark.checkpoint.dir``, the shared folder
 the cluster names for lineage cuts and streaming state.
@@ -14,6 +14,7 @@ the cluster names for lineage cuts and streaming state.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -45,6 +46,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def batch_mark(stream: str, batch_id: int) -> str:
+    """The mark of one micro-batch; ``stream`` is the checkpoint folder, which tells streams apart across restarts."""
+    return f"{hashlib.sha256(stream.encode()).hexdigest()[:16]}b{batch_id}"
+
+
 class TableStore:
     """Versioned Parquet tables under one warehouse folder."""
 
@@ -73,6 +79,15 @@ class TableStore:
                     out.setdefault(int(number), st.getPath().toString())
         return out
 
+    def _replayed(self, name: str, mark: str | None) -> str | None:
+        """The complete folder that a micro-batch has written before."""
+        found = [path for path in self._complete(name).values() if mark and path.rsplit("-", 2)[1:2] == [mark]]
+        return found[-1] if found else None
+
+    def _new_folder(self, name: str, mark: str | None) -> str:
+        number = max(self._all_numbers(name), default=-1) + 1
+        return f"{self.table_dir(name)}/v{number:0{_VERSION_WIDTH}d}-{f'{mark}-' if mark else ''}{uuid.uuid4().hex[:8]}"
+
     def _all_numbers(self, name: str) -> list[int]:
         d = self._Path(self.table_dir(name))
         if not self._fs.exists(d):
@@ -110,26 +125,22 @@ class TableStore:
         df = self.read(name, before, schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
-    def write(self, name: str, df: DataFrame, version: int | None = None,
+    def write(self, name: str, df: DataFrame, mark: str | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version and return it read back.
+        """Write ``df`` as a new version, above every existing one, and return it read back.
 
-        Without ``version`` the next number above every existing folder is
-        used.  With a ``version`` that is already complete nothing is written:
-        a replayed run or micro-batch finds its result in place.  Each attempt
-        writes a folder of its own, so nothing is ever overwritten or deleted.
+        ``mark`` names a micro-batch of one stream (letters and digits).  A
+        batch that has written this table before finds its result in place.
+        Each attempt writes a folder of its own, so nothing is ever
+        overwritten or deleted.
         """
-        done = self._complete(name)
-        if version is None:
-            nums = self._all_numbers(name)
-            version = max(nums) + 1 if nums else 0
-        elif version in done:
-            return self.spark.read.parquet(done[version])
-        path = f"{self.table_dir(name)}/v{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex[:8]}"
-        w = df.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        path = self._replayed(name, mark)
+        if path is None:
+            path = self._new_folder(name, mark)
+            w = df.write.mode("errorifexists")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(path)
         return self.spark.read.parquet(path)
 
     def create_if_missing(self, name: str, schema: T.StructType) -> DataFrame:
@@ -137,25 +148,21 @@ class TableStore:
         cur = self.read(name)
         if cur is not None:
             return cur
-        return self.write(name, self.spark.createDataFrame([], schema), version=0)
+        return self.write(name, self.spark.createDataFrame([], schema))
 
-    def write_set(self, name: str, tables: dict[str, DataFrame], version: int | None = None) -> dict[str, DataFrame]:
+    def write_set(self, name: str, tables: dict[str, DataFrame], mark: str | None = None) -> dict[str, DataFrame]:
         """Write several tables as one version that becomes current only when all are written.
 
         Each table goes to ``<version folder>/<table>``; the version's
         ``_SUCCESS`` marker is created after the last table, so readers see
-        all of the set or none of it.
+        all of the set or none of it.  ``mark`` works as in ``write``.
         """
-        done = self._complete(name)
-        if version is None:
-            nums = self._all_numbers(name)
-            version = max(nums) + 1 if nums else 0
-        elif version in done:
-            return {t: self.spark.read.parquet(f"{done[version]}/{t}") for t in tables}
-        path = f"{self.table_dir(name)}/v{version:0{_VERSION_WIDTH}d}-{uuid.uuid4().hex[:8]}"
-        for t, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{path}/{t}")
-        self._fs.create(self._Path(path, "_SUCCESS"), False).close()
+        path = self._replayed(name, mark)
+        if path is None:
+            path = self._new_folder(name, mark)
+            for t, df in tables.items():
+                df.write.mode("errorifexists").parquet(f"{path}/{t}")
+            self._fs.create(self._Path(path, "_SUCCESS"), False).close()
         return {t: self.spark.read.parquet(f"{path}/{t}") for t in tables}
 
     def read_set(self, name: str, table: str, before: int | None = None) -> DataFrame | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerforge.functions.dates import is_valid_day, month_start
 from tickerforge.functions.json_fields import json_kind
 from tickerforge.plans.bronze import bronze
-from tickerforge.sources.store import TableStore, fresh_folder
+from tickerforge.sources.store import TableStore, batch_mark, fresh_folder
 from tickerforge.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, read_stream, table_path
 from tickerforge.specs import PRICE_DATA
 
@@ -36,15 +36,16 @@ class PriceCounts:
     """``foreachBatch`` handler keeping per-month envelope, key and missing-value counts.
 
     Distinct keys are kept as an append-only set of (month, symbol, date):
-    each batch adds only the keys it sees first.  Versions are batch ids, so
-    a replayed batch finds its versions in place.
+    each batch adds only the keys it sees first.  Writes carry the
+    mark of their batch, so a replayed batch finds them in place.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, stream: str = ""):
         self.store = store
+        self.stream = stream
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
+        store, mark = self.store, batch_mark(self.stream, batch_id)
         parsed = bronze(batch, PRICE_DATA, keep_envelope=True).where(is_valid_day(F.col("date")))
         data = F.col("_airbyte_data")
         rows = parsed.select(
@@ -53,11 +54,11 @@ class PriceCounts:
             json_kind(data, "close").isin("missing", "null").alias("no_close"),
             json_kind(data, "volume").isin("missing", "null").alias("no_volume")).persist()
         try:
-            seen = store.read_versions(KEYS, before=batch_id)
+            seen = store.read_versions(KEYS)
             keys = rows.select("month", "symbol", "date").distinct()
             if seen is not None:
                 keys = keys.join(seen, ["month", "symbol", "date"], "left_anti")
-            new_keys = store.write(KEYS, keys, version=batch_id)
+            new_keys = store.write(KEYS, keys, mark)
             counts = (rows.groupBy("month").agg(F.count(F.lit(1)).alias("envelopes"),
                                                 F.count_if("no_open").alias("missing_open"),
                                                 F.count_if("no_close").alias("missing_close"),
@@ -70,12 +71,12 @@ class PriceCounts:
                                                                                          "missing_close",
                                                                                          "missing_volume")])
             parts = counts.unionByName(added)
-            prev = store.read(COUNTS, before=batch_id)
+            prev = store.read(COUNTS)
             if prev is not None:
                 parts = parts.unionByName(prev)
             total = parts.groupBy("month").agg(*[F.sum(c).cast("bigint").alias(c) for c in (
                 "envelopes", "keys", "missing_open", "missing_close", "missing_volume")])
-            store.write(COUNTS, total, version=batch_id)
+            store.write(COUNTS, total, mark)
         finally:
             rows.unpersist()
 
@@ -108,7 +109,7 @@ def stream_raw_price_counts(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_folder(spark, "stream-counts")
     store = TableStore(spark, work)
     stream = read_stream(spark, table_path(base, PRICE_DATA.raw_table), ENVELOPE_SCHEMA, 1)
-    q = (stream.writeStream.foreachBatch(PriceCounts(store)).option("checkpointLocation", f"{work}/_checkpoint")
+    q = (stream.writeStream.foreachBatch(PriceCounts(store, f"{work}/_checkpoint")).option("checkpointLocation", f"{work}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return store.read(COUNTS)

@@ -11,10 +11,9 @@ Raw price envelopes arrive as files.  Each micro-batch is handled in
 3. recompute gold only for the (symbol, month) pairs the batch touched and
    merge them into stored gold.
 
-Silver state and gold are versioned by batch id and every batch reads the
-versions before its own.  A batch replayed after a crash therefore starts
-from the same inputs and either finds its versions already complete (and
-skips them) or writes them again from scratch; nothing is applied twice.
+Every write of silver state and gold carries the mark of its micro-batch.  A
+batch replayed after a crash finds what it has written in place and writes the
+rest; merging the same envelopes twice would change nothing either.
 Streaming aggregates are not used for gold: a revised price would be counted
 twice and a watermark would drop late revisions.
 """
@@ -30,7 +29,7 @@ from tickerforge.operators.merge import merge_by_key, merge_latest
 from tickerforge.plans.gold import GOLD_BY_BANK, order_bank_months, summarize_by_bank
 from tickerforge.plans.silver import ORDER, finish_silver, typed_bronze
 from tickerforge.sources.replay import slice_in_order, slices_glob, write_slice
-from tickerforge.sources.store import TableStore, fresh_folder
+from tickerforge.sources.store import TableStore, batch_mark, fresh_folder
 from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw, read_stream, table_path
 from tickerforge.specs import PRICE_DATA
 
@@ -49,18 +48,19 @@ class PriceRefresh:
     silver is written and before gold is, as a recovery drill.
     """
 
-    def __init__(self, store: TableStore, with_gold: bool = True, interrupt_batch: int | None = None):
+    def __init__(self, store: TableStore, with_gold: bool = True, interrupt_batch: int | None = None,
+                 stream: str = ""):
         self.store = store
+        self.stream = stream
         self.with_gold = with_gold
         self.interrupt_batch = interrupt_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
+        store, mark = self.store, batch_mark(self.stream, batch_id)
         latest = finish_silver(latest_per_key(typed_bronze(batch, PRICE_DATA), KEY, ORDER), PRICE_DATA,
                                keep_order=True).persist()
         try:
-            state = store.write(SILVER_STATE, merge_latest(store.read(SILVER_STATE, before=batch_id), latest,
-                                                           KEY, ORDER), version=batch_id)
+            state = store.write(SILVER_STATE, merge_latest(store.read(SILVER_STATE), latest, KEY, ORDER), mark)
             if self.interrupt_batch == batch_id:
                 self.interrupt_batch = None
                 raise RefreshInterrupted(f"recovery drill: stopped inside batch {batch_id}")
@@ -69,9 +69,8 @@ class PriceRefresh:
                 silver = state.select(*PRICE_DATA.silver_columns)
                 touched = silver.join(changed, (silver["symbol"] == changed["symbol"])
                                       & (month_start(silver["date"]) == changed["month"]), "left_semi")
-                store.write(GOLD_BY_BANK, merge_by_key(store.read(GOLD_BY_BANK, before=batch_id),
-                                                       summarize_by_bank(touched), ["symbol", "month"]),
-                            version=batch_id)
+                store.write(GOLD_BY_BANK, merge_by_key(store.read(GOLD_BY_BANK),
+                                                       summarize_by_bank(touched), ["symbol", "month"]), mark)
         finally:
             latest.unpersist()
 
@@ -80,7 +79,7 @@ def run_refresh(spark: SparkSession, source: str, store: TableStore, checkpoint:
                 max_files_per_trigger: int = 1, interrupt_batch: int | None = None) -> None:
     """Process every file available under ``source`` and stop (restartable from ``checkpoint``)."""
     stream = read_stream(spark, source, ENVELOPE_SCHEMA, max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(PriceRefresh(store, with_gold, interrupt_batch))
+    q = (stream.writeStream.foreachBatch(PriceRefresh(store, with_gold, interrupt_batch, checkpoint))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
