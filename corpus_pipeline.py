@@ -46,7 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of each document, and a digest of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -31,6 +31,14 @@ def test_byte_bpe_matches_library_and_decodes_to_the_same_bytes(table, library):
     assert {r.doc_id: bytes(r.decoded) for r in rows} == {i: (t or "").encode() for i, t in enumerate(TEXTS)}
 
 
+def test_one_pass_gives_the_same_ids_and_bytes(table, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "IDS_PER_QUERY", 5)
+    docs = table(enumerate(TEXTS))
+    apart = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, RANKS), RANKS)
+    assert sorted(byte_bpe.encode_and_decode(docs, RANKS).collect()) == sorted(apart.collect())
+    assert list(byte_bpe.runs(np.array([0, 3, 3, 20, 21]))) == [(0, 3), (3, 4), (4, 5)]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet="abc thein'. \n\té1"), max_size=4))
 def test_byte_bpe_on_random_texts(library, texts):

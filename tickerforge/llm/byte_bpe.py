@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -24,9 +25,9 @@ from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens of one recursive query, remembered pre-tokens of one worker, and ids of one decoding query.
-WORDS_PER_QUERY, WORDS_KEPT, IDS_PER_QUERY = 50_000, 600_000, 1_000_000
+WORDS_PER_QUERY, WORDS_KEPT, IDS_PER_QUERY = 50_000, 400_000, 500_000
 #: Text encoded at a time: larger slices repeat fewer words.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: A longer pre-token (in bytes) is merged with a heap: the recursive query rewrites the whole word at each merge.
 LONG_WORD = 400
 
@@ -142,7 +143,7 @@ class BytePairCoder:
         if pc.any(whole).as_py():
             stretches = pc.if_else(whole, pc.split_pattern(texts, "\0never\0"), stretches)
         codes, ends, words = distinct(stretches)
-        firsts = np.concatenate([[0], ends[:-1]])
+        firsts = np.concatenate([[0], ends])[:-1]
         opening, numbers = np.unique(codes[firsts], return_inverse=True)
         codes = codes.copy()
         codes[firsts] = len(words) + numbers  # a text's first stretch has no space before it
@@ -160,6 +161,15 @@ class BytePairCoder:
         return made
 
 
+def runs(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of id sequences that one query decodes. ``ends`` says where each sequence ends."""
+    start = before = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, before + IDS_PER_QUERY, "right")))
+        yield start, stop
+        start, before = stop, ends[stop - 1]
+
+
 @lru_cache(maxsize=1)
 def coder(rank_file: bytes) -> BytePairCoder:
     """The worker's coder, kept between tasks."""
@@ -189,22 +199,35 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
         for batch in batches:
             lists = batch.column("ids")
             lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends, start = np.cumsum(lengths), 0
-            while start < len(batch):
-                before = ends[start] - lengths[start]
-                stop = max(start + 1, int(np.searchsorted(ends, before + IDS_PER_QUERY, "right")))
+            for start, stop in runs(np.cumsum(lengths)):
                 part = batch.slice(start, stop - start)
                 made = coder(ranks.value).decode(part.column("ids").flatten().to_numpy(), lengths[start:stop])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())], [*part.schema.names, "decoded"])
-                start = stop
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, rank_path: str) -> DataFrame:
+    """doc_id, ``ids`` and ``decoded``, as ``encode_texts`` and ``decode_ids`` give them, in one pass: each task then needs
+    one worker with one vocabulary."""
+    with open(rank_path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def work(texts):
+        own = coder(ranks.value)
+        ids, ends = own.encode(texts)
+        bounds, decoded = np.concatenate([[0], ends]), []
+        for start, stop in runs(ends):
+            decoded += own.decode(ids[bounds[start]:bounds[stop]], np.diff(bounds[start:stop + 1]))
+        return {"ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids), "decoded": pa.array(decoded, pa.binary())}
+
+    return map_texts(docs, work, "ids array<int>, decoded binary", SLICE_BYTES)
+
+
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded bytes for every document."""
-    return decode_ids(encode_texts(docs, rank_path), rank_path).select(
+    return encode_and_decode(docs, rank_path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
