@@ -85,5 +85,7 @@ def test_schema_sync_follows_the_changed_model(spark, sf):
     df = pipeline.schema_sync_silver(spark, sf)
     assert "website" not in df.columns and "profile_as_of" in df.columns
     assert dict(df.dtypes)["employee_count"] == "int"
-    assert df.where(F.col("profile_as_of").isNull()).count() >= 0
+    first, second = (silver.build_silver(raw, BASIC_INFO).select("symbol")
+                     for raw in pipeline.split_by_extraction(read_raw(spark, sf, BASIC_INFO.raw_table)))
+    assert_same_rows(df.where(F.col("profile_as_of").isNull()).select("symbol").collect(), first.subtract(second).collect())
     assert df.select("symbol").distinct().count() == df.count()

@@ -33,9 +33,28 @@ def parse_schema(fields: Iterable[JsonField]) -> T.StructType:
     return T.StructType([T.StructField(k, t, True) for k, t in seen.items()])
 
 
+def parse_texts(text: Column, schema: T.StructType) -> Column:
+    """Parse ``text`` as the first of two array elements, the second being empty.
+
+    ``from_json`` ignores what follows an object.  Inside an array, trailing
+    text breaks the array or changes its length, which ``single_object`` sees.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _JSON_OPTIONS)
+
+
+def single_object(parsed: Column) -> Column:
+    """The struct parsed by ``parse_texts``; NULL when the text is not exactly one JSON object."""
+    return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
+
+
 def parse_object(text: Column, fields: Iterable[JsonField]) -> Column:
-    """Parse ``text`` once into a struct holding every key the fields need."""
-    return F.from_json(text, parse_schema(fields), _JSON_OPTIONS)
+    """Parse ``text`` once into a struct holding every key the fields need.  Of a repeated key the last value counts."""
+    return single_object(parse_texts(text, parse_schema(fields)))
+
+
+def kind_schema(keys: Iterable[str]) -> T.StructType:
+    """The schema that keeps each key's value as it is, for ``value_kind``."""
+    return T.StructType([T.StructField(k, T.VariantType(), True) for k in keys])
 
 
 def json_text(value: Column, fill: bool = True) -> Column:
@@ -64,19 +83,21 @@ def typed_field(parsed: Column, f: JsonField, fill: bool = True) -> Column:
     return out.alias(f.name)
 
 
-def json_kind(text: Column, key: str) -> Column:
-    """The JSON type of a top-level key: 'missing', 'null', 'number', 'string' or 'other'.
-
-    A text that is not a JSON object counts as missing every key.
-    """
-    v = F.try_parse_json(text)
-    node = F.variant_get(v, f'$["{key}"]', "variant")
-    kind = F.schema_of_variant(node)
+def value_kind(value: Column) -> Column:
+    """The JSON type of a variant value: 'missing', 'null', 'number', 'string' or 'other'."""
+    kind = F.schema_of_variant(value)
     return (
-        F.when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("missing"))
-        .when(node.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(node), F.lit("null"))
+        F.when(value.isNull(), F.lit("missing"))
+        .when(F.is_variant_null(value), F.lit("null"))
         .when(kind.rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"), F.lit("number"))
         .when(kind == "STRING", F.lit("string"))
         .otherwise(F.lit("other"))
     )
+
+
+def json_kind(text: Column, key: str) -> Column:
+    """The JSON type of a top-level key.
+
+    A text that is not a JSON object counts as missing every key.
+    """
+    return value_kind(single_object(parse_texts(text, kind_schema([key]))).getField(key))

@@ -58,8 +58,3 @@ def sync_schema(stored: DataFrame, model: T.StructType) -> DataFrame:
         else:
             cols.append(_default(f.dataType).alias(f.name))
     return stored.select(*cols)
-
-
-def anti_delete(table: DataFrame, deleted_keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``table`` whose ``key`` is not among ``deleted_keys``; NULL keys stay."""
-    return table.join(deleted_keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import is_valid_day, month_start, utc_day, utc_hour
-from tickerforge.functions.json_fields import json_kind
+from tickerforge.functions.json_fields import kind_schema, parse_texts, single_object, value_kind
 from tickerforge.plans.bronze import bronze
 from tickerforge.plans.extract import price_records
 from tickerforge.plans.silver import silver_prices
-from tickerforge.sources.tables import ENVELOPE_COLUMNS, read_payloads, read_raw
+from tickerforge.sources.store import TableStore, fresh_folder
+from tickerforge.sources.tables import envelope_digest, read_payloads, read_raw
 from tickerforge.specs import BASIC_INFO, ENTITIES, PRICE_DATA, Entity
 
 NATURAL_KEYS = {
@@ -39,46 +40,43 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def key_quality(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Per expected JSON key: envelopes, and how many miss it, hold null, or hold the wrong JSON type."""
-    kinds = raw.select(*[json_kind(F.col("_airbyte_data"), k).alias(k) for k in entity.json_keys])
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for k in entity.json_keys:
+    """Per expected JSON key: envelopes, and how many miss it, hold null, or hold the wrong JSON type.
+
+    Each text is parsed once for all keys, and one aggregate counts them all.
+    """
+    keys = entity.json_keys
+    parsed = (raw.select(parse_texts(F.col("_airbyte_data"), kind_schema(keys)).alias("parsed"))
+              .select(single_object(F.col("parsed")).alias("parsed")))
+    kinds = parsed.select(*[value_kind(F.col("parsed").getField(k)).alias(k) for k in keys])
+    counts = []
+    for k in keys:
         expected = "number" if k in entity.json_numeric_keys else "string"
-        aggs += [F.count_if(F.col(k) == "missing").alias(f"{k}__missing"),
-                 F.count_if(F.col(k) == "null").alias(f"{k}__nulls"),
-                 F.count_if(~F.col(k).isin("missing", "null", expected)).alias(f"{k}__wrong")]
-    wide = kinds.agg(*aggs)
-    rows = [wide.select(F.lit(entity.name).alias("table_name"), F.lit(k).alias("json_key"),
-                        F.col("__n").alias("envelopes"), F.col(f"{k}__missing").alias("missing"),
-                        F.col(f"{k}__nulls").alias("nulls"), F.col(f"{k}__wrong").alias("wrong_type"))
-            for k in entity.json_keys]
-    return _union(rows)
+        counts.append(F.struct(F.lit(k).alias("json_key"), F.count(F.lit(1)).alias("envelopes"),
+                               F.count_if(F.col(k) == "missing").alias("missing"),
+                               F.count_if(F.col(k) == "null").alias("nulls"),
+                               F.count_if(~F.col(k).isin("missing", "null", expected)).alias("wrong_type")))
+    return (kinds.agg(F.array(*counts).alias("counts"))
+            .select(F.lit(entity.name).alias("table_name"), F.inline("counts")))
 
 
 def duplicates(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Outright repeated envelopes, and natural keys carried by several bronze versions."""
-    exact = raw.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    env = exact.agg(F.sum("n").alias("envelopes"), F.sum(F.col("n") - 1).alias("repeated_envelopes"))
-    b = bronze(raw, entity)
-    keys = list(NATURAL_KEYS[entity.name])
-    versions = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_key = versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("envelopes"))
-    k = per_key.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("versions") > 1).alias("multi_version_keys"),
-                    F.max("envelopes").alias("max_envelopes_per_key"))
-    none = F.lit(None).cast("bigint")
-    both = (env.select("envelopes", "repeated_envelopes", none.alias("keys"), none.alias("multi_version_keys"),
-                       none.alias("max_envelopes_per_key"))
-            .unionByName(k.select(none.alias("envelopes"), none.alias("repeated_envelopes"), "keys",
-                                  "multi_version_keys", "max_envelopes_per_key"))
-            .agg(*[F.max(c).alias(c) for c in ("envelopes", "repeated_envelopes", "keys", "multi_version_keys",
-                                                 "max_envelopes_per_key")]))
-    return both.select(F.lit(entity.name).alias("table_name"),
-                       F.coalesce(F.col("envelopes"), F.lit(0)).cast("bigint").alias("envelopes"),
-                       F.coalesce(F.col("repeated_envelopes"), F.lit(0)).cast("bigint").alias("repeated_envelopes"),
-                       F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
-                       F.coalesce(F.col("multi_version_keys"), F.lit(0)).cast("bigint").alias("multi_version_keys"),
-                       F.coalesce(F.col("max_envelopes_per_key"), F.lit(0)).cast("bigint")
-                       .alias("max_envelopes_per_key"))
+    """Outright repeated envelopes, and natural keys carried by several bronze versions.
+
+    One scan and a chain of grouped counts: copies of an envelope (told apart
+    by a digest, so its text is not shuffled), then bronze versions, then keys.
+    """
+    b = bronze(raw, entity, keep_envelope=True)
+    copies = (b.groupBy(*entity.bronze_columns, envelope_digest().alias("digest"))
+              .agg(F.count(F.lit(1)).alias("envelopes")))
+    sums = [F.sum("envelopes").alias("envelopes"), F.sum("different").alias("different")]
+    versions = copies.withColumn("different", F.lit(1)).groupBy(*entity.bronze_columns).agg(*sums)
+    per_key = versions.groupBy(*NATURAL_KEYS[entity.name]).agg(F.count(F.lit(1)).alias("versions"), *sums)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return per_key.agg(count(F.sum("envelopes")).alias("envelopes"),
+                       count(F.sum(F.col("envelopes") - F.col("different"))).alias("repeated_envelopes"),
+                       F.count(F.lit(1)).alias("keys"), F.count_if(F.col("versions") > 1).alias("multi_version_keys"),
+                       count(F.max("envelopes")).alias("max_envelopes_per_key")).select(
+        F.lit(entity.name).alias("table_name"), "*")
 
 
 def arrival_lags(raw: DataFrame) -> DataFrame:
@@ -135,15 +133,12 @@ def profile_versions(raw: DataFrame) -> DataFrame:
 
 def history_revisions(bars: DataFrame) -> DataFrame:
     """Daily bars seen with more than one combination of values across captures."""
-    values = ["open", "high", "low", "close", "volume"]
-    versions = (bars.groupBy("symbol", "date", *values).agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("symbol", "date").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1))
     order = F.struct("captured_at", "pos")
-    per_key = bars.groupBy("symbol", "date").agg(F.countDistinct("capture_id").alias("captures"),
-                                                 F.min_by("close", order).alias("first_close"),
-                                                 F.max_by("close", order).alias("last_close"))
-    return versions.join(per_key, ["symbol", "date"]).select("symbol", "date", "versions", "captures",
-                                                              "first_close", "last_close")
+    return (bars.groupBy("symbol", "date")
+            .agg(F.countDistinct(F.struct("open", "high", "low", "close", "volume")).alias("versions"),
+                 F.countDistinct("capture_id").alias("captures"), F.min_by("close", order).alias("first_close"),
+                 F.max_by("close", order).alias("last_close"))
+            .where(F.col("versions") > 1))
 
 
 def volume_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -170,16 +165,12 @@ def distinct_keys_per_day(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 def hot_symbols(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``min_share`` of all price envelopes, with their envelope counts."""
     counts = bronze(raw, PRICE_DATA).groupBy("symbol").agg(F.count(F.lit(1)).alias("est_envelopes"))
+    spark = raw.sparkSession  # stored, so that the total does not scan the envelopes again
+    counts = TableStore(spark, fresh_folder(spark, "audit")).write("symbol_envelopes", counts)
     total = counts.agg(F.sum("est_envelopes")).first()[0] or 0
     return counts.where(F.col("est_envelopes") >= F.lit(min_share * total))
 
 
-def hourly_sync_volume(raw: DataFrame) -> DataFrame:
-    """Raw price envelopes per UTC hour of extraction (batch form of the watermarked stream count)."""
-    return (raw.groupBy(utc_hour(F.col("_airbyte_extracted_at")).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("envelopes")))
-
-
 # -- jobs ---------------------------------------------------------------------
 
 def raw_quality_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerforge.functions.json_fields import parse_object, typed_field
+from tickerforge.functions.json_fields import parse_schema, parse_texts, single_object, typed_field
 from tickerforge.sources.tables import ENVELOPE_COLUMNS, read_raw
 from tickerforge.specs import BASIC_INFO, FUNDAMENTALS, HOLDERS, PRICE_DATA, RATINGS, Entity
 
@@ -24,9 +24,9 @@ def bronze(raw: DataFrame, entity: Entity, keep_envelope: bool = False, fill_def
     With ``keep_envelope`` the four envelope columns follow the bronze
     columns, for jobs that order envelopes by extraction time.
     """
-    parsed = parse_object(F.col("_airbyte_data"), entity.bronze).alias(_PARSED)
+    parsed = parse_texts(F.col("_airbyte_data"), parse_schema(entity.bronze)).alias(_PARSED)
     extra = [F.col(c) for c in ENVELOPE_COLUMNS] if keep_envelope else []
-    return (raw.select(parsed, *extra)
+    return (raw.select(parsed, *extra).select(single_object(F.col(_PARSED)).alias(_PARSED), *extra)
             .select(*[typed_field(F.col(_PARSED), f, fill_defaults) for f in entity.bronze], *extra))
 
 

@@ -213,6 +213,8 @@ def assign_ids(table: DataFrame, stored: DataFrame | None) -> DataFrame:
     a first run that inserts most keys is still spread over many tasks.
     """
     spark = table.sparkSession
+    # Stored, since new and kept keys and the numbering each read it.
+    table = TableStore(spark, fresh_folder(spark, "upsert")).write("merged", table)
     # One scalar: the largest stored id.
     top = stored.agg(F.max("id")).first()[0] if stored is not None else None
     new = table.where(F.col("kept_id").isNull())
@@ -373,7 +375,7 @@ def check_landing_constraints(spark: SparkSession, base: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
     """Child records whose symbol has no profile, neither stored nor in the same run."""
     payloads = read_payloads(spark, base)
-    records = run_records(payloads)
+    records = landing_store(spark).write_set(RECORDS, run_records(payloads))
     order = run_order(payloads)
     return foreign_key_violations(records, order, constraint_violations(records))
 

@@ -25,7 +25,7 @@ from tickerforge.functions.dates import latest_instant, month_start
 from tickerforge.operators.merge import merge_by_key, sync_schema
 from tickerforge.plans.bronze import bronze, bronze_view_name
 from tickerforge.plans.checks import run_suite
-from tickerforge.plans.extract import section_errors
+from tickerforge.plans.extract import current_symbols, section_errors
 from tickerforge.plans.gold import (GOLD_BY_BANK, GOLD_BY_MONTH, order_bank_months, publish_gold, summarize_by_bank,
                                     summarize_by_month)
 from tickerforge.plans.landing import create_landing, landing_columns, run_landing_load
@@ -74,8 +74,14 @@ def raw_to_gold_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_run(spark: SparkSession, payloads: DataFrame, store: TableStore,
-               run_ts: dt.datetime | None = None) -> DataFrame:
-    """One hourly run over captured payloads; returns the per-bank monthly summary."""
+               run_ts: dt.datetime | None = None, tracked: DataFrame | None = None) -> DataFrame:
+    """One hourly run over captured payloads; returns the per-bank monthly summary.
+
+    With ``tracked`` (the tracked symbol list) only captures of symbols that
+    are still tracked take part.
+    """
+    if tracked is not None:
+        payloads = payloads.join(current_symbols(tracked), "symbol", "left_semi").select(*payloads.columns)
     create_landing(spark, store)
     load = run_landing_load(spark, payloads, store)  # fails on an invalid bar date before anything else is stored
     errors = store.write(SECTION_ERRORS, section_errors(payloads))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerforge.functions.dates import month_start
 from tickerforge.functions.numeric import exact_mean, round2_half_even, safe_ratio
 from tickerforge.plans.silver import silver_of, silver_prices
+from tickerforge.sources.store import TableStore, fresh_folder
 from tickerforge.sources.tables import read_tracked
 
 
@@ -201,9 +202,9 @@ def price_bar_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def stale_symbols(spark: SparkSession, base: str) -> DataFrame:
     """Tracked banks whose silver prices stop well before the newest silver day."""
-    prices = silver_prices(spark, base)
-    newest = prices.agg(F.max("date")).first()[0]
-    return stale(prices, read_tracked(spark, base), newest)
+    last = silver_prices(spark, base).groupBy("symbol").agg(F.max("date").alias("date"))
+    last = TableStore(spark, fresh_folder(spark, "audit")).write("last_price_days", last)
+    return stale(last, read_tracked(spark, base), last.agg(F.max("date")).first()[0])
 
 
 def fundamentals_ratios(spark: SparkSession, base: str) -> DataFrame:

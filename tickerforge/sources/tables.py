@@ -7,7 +7,8 @@ holds one ``<name>.parquet`` per table (a file or a folder of part files).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -19,6 +20,14 @@ ENVELOPE_SCHEMA = T.StructType([
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
+
+def envelope_digest() -> Column:
+    """A SHA-256 digest of all four envelope columns, to compare envelopes without carrying their text."""
+    exact = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+             for f in ENVELOPE_SCHEMA.fields]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
+
+
 INFO_SCHEMA = T.StructType([
     T.StructField("industry", T.StringType()),
     T.StructField("sector", T.StringType()),

@@ -9,7 +9,7 @@ from tickerforge.functions.dates import is_valid_day, month_start
 from tickerforge.functions.json_fields import json_kind
 from tickerforge.plans.bronze import bronze
 from tickerforge.sources.store import TableStore, batch_mark, fresh_folder
-from tickerforge.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, read_stream, table_path
+from tickerforge.sources.tables import ENVELOPE_SCHEMA, envelope_digest, read_stream, table_path
 from tickerforge.specs import PRICE_DATA
 
 COUNTS = "raw_price_counts"
@@ -21,11 +21,12 @@ def dedup_envelopes(spark: SparkSession, source: str, sink: str, checkpoint: str
 
     Streaming ``dropDuplicates`` keeps one state entry per distinct envelope
     in the checkpointed state store (RocksDB-backed on a cluster), so a
-    repeat is caught at any distance.  The file sink commits each batch
-    exactly once.
+    repeat is caught at any distance.  The state holds digests, not texts.
+    The file sink commits each batch exactly once.
     """
     stream = read_stream(spark, source, ENVELOPE_SCHEMA, 1)
-    q = (stream.dropDuplicates(ENVELOPE_COLUMNS).writeStream.format("parquet")
+    once = stream.withColumn("digest", envelope_digest()).dropDuplicates(["digest"]).drop("digest")
+    q = (once.writeStream.format("parquet")
          .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
          .trigger(availableNow=True).start())
     q.awaitTermination()
