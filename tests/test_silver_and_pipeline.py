@@ -3,12 +3,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from tests.payloads import at, bar, capture, frame, info
 from tickerforge.plans import pipeline
 from tickerforge.plans.checks import NOT_NULL_CHECKS, UNIQUE_CHECKS
 from tickerforge.plans.silver import build_silver, store_silver
 from tickerforge.sources.store import TableStore, fresh_folder
-from tickerforge.sources.tables import ENVELOPE_SCHEMA
+from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw
 from tickerforge.specs import BASIC_INFO, PRICE_DATA
 
 T = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -74,7 +75,6 @@ def test_hourly_run_gold_matches_landing_prices_and_is_repeatable(spark):
 
 
 def test_incremental_gold_equals_full_rebuild(spark, sf):
-    from tests.helpers import assert_same_rows
     from tickerforge.plans import gold
     got = pipeline.gold_incremental_refresh(spark, sf).collect()
     want = gold.monthly_summary_by_bank(spark, sf).collect()
@@ -85,7 +85,7 @@ def test_schema_sync_follows_the_changed_model(spark, sf):
     df = pipeline.schema_sync_silver(spark, sf)
     assert "website" not in df.columns and "profile_as_of" in df.columns
     assert dict(df.dtypes)["employee_count"] == "int"
-    first, second = (silver.build_silver(raw, BASIC_INFO).select("symbol")
+    first, second = (build_silver(raw, BASIC_INFO).select("symbol")
                      for raw in pipeline.split_by_extraction(read_raw(spark, sf, BASIC_INFO.raw_table)))
     assert_same_rows(df.where(F.col("profile_as_of").isNull()).select("symbol").collect(), first.subtract(second).collect())
     assert df.select("symbol").distinct().count() == df.count()
