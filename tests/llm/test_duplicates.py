@@ -91,6 +91,18 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in rows} == {i: (sum(linked(i, j) for j in ids), want[i]) for i in ids}
 
 
+def test_vector_links_inside_a_large_group_of_near_copies(spark):
+    random_rows = np.random.default_rng(6)
+    vectors = random_rows.normal(size=(1200, 32))
+    vectors[::3] = vectors[0] + random_rows.normal(size=(400, 32)) * 0.15
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(1) - 1
+    rows = vector_links.link_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")).collect()
+    found = {r.vec_id: r.n_links for r in rows}
+    assert true.sum() > 100_000 and all(found[i] <= n for i, n in enumerate(true))
+    assert sum(found.values()) >= 0.9 * true.sum()
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}

@@ -3,7 +3,10 @@
 A vector is described by its nearest reference points (pivots), in order of nearness. Every pivot has an inverted list
 of the vectors that name it. Vectors that share enough pivots are candidates, and candidates are compared by cosine in
 double precision. Equal vectors are compared once. A long list is cut into parts that are joined pair by pair, so no
-task holds a whole list, and links leave a task as counts and as one edge per vector, not as pairs."""
+task holds a whole list, and links leave a task as counts and as one edge per vector, not as pairs.
+
+Reference points lie apart from each other. A dense group would otherwise get many of them, all almost equally near to
+its members, which would then name different ones and not meet in a list."""
 
 from __future__ import annotations
 
@@ -17,6 +20,8 @@ from tickerforge.llm.texts import stored
 COSINE = 0.95
 #: Reference points drawn from the vectors, pivots that describe a vector, and pivots that candidates share at least.
 PIVOTS, DESCRIBED_BY, SHARED = 256, 8, 3
+#: Vectors looked at for each reference point, and the cosine to the points already chosen from which one is passed over.
+SAMPLED, APART = 16, 0.8
 #: Vectors of an inverted list in one part.
 PART_ROWS = 2_000
 
@@ -30,6 +35,16 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(vector.alias("vector")).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
 
 
+def spread_points(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` unit vectors of the sample, in its order, without those close to an earlier one."""
+    chosen, free = [], np.ones(len(sample), bool)
+    while len(chosen) < count and free.any():
+        chosen.append(int(free.argmax()))
+        free &= sample @ sample[chosen[-1]] < APART
+        free[chosen[-1]] = False
+    return sample[chosen]
+
+
 def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add ``pivots``: the numbers of each vector's nearest reference points, nearest first. Vectors of another length
     than the reference points get a list of their own per length."""
@@ -50,18 +65,18 @@ def matrix(column: pa.Array, kind: type) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1).astype(kind)
 
 
-def shared_pivots(left: np.ndarray, right: np.ndarray, pivot: int) -> np.ndarray:
-    """Which pairs share enough pivots and have ``pivot`` as the lowest of them, so that one list only reports them."""
+def shared_pivots(left: np.ndarray, right: np.ndarray, pivot: int, least: int) -> np.ndarray:
+    """Which pairs share at least ``least`` pivots and have ``pivot`` as the lowest of them, so that one list only reports them."""
     names, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     rows = np.zeros((len(left) + len(right), len(names)), np.float32)
     np.put_along_axis(rows, places.reshape(len(rows), -1), 1, axis=1)
     a, b, lower = rows[:len(left)], rows[len(left):], names < pivot
-    return (a @ b.T >= SHARED) & (a[:, lower] @ b[:, lower].T == 0)
+    return (a @ b.T >= least) & (a[:, lower] @ b[:, lower].T == 0)
 
 
-def join_parts(table: pa.Table) -> pa.Table:
+def join_parts(table: pa.Table, least: int) -> pa.Table:
     """Links within one part of an inverted list, or between two: per vector, how many vectors it links to, and an edge
-    to the first vector of its group."""
+    to the first vector of its group. Linked vectors share at least ``least`` pivots."""
     first, second = table["part"][0].as_py(), table["other"][0].as_py()
     own = np.array(table["own"])
     rows = matrix(table["vector"], np.float64)
@@ -69,7 +84,7 @@ def join_parts(table: pa.Table) -> pa.Table:
     ids, copies, pivots = np.array(table["id"]), np.array(table["copies"]), matrix(table["pivots"], np.int64)
     left = np.flatnonzero(own == first)
     right = np.flatnonzero(own == second)
-    linked = shared_pivots(pivots[left], pivots[right], table["pivot"][0].as_py())
+    linked = shared_pivots(pivots[left], pivots[right], table["pivot"][0].as_py(), least)
     some, others = linked.any(1), linked.any(0)
     left, right, linked = left[some], right[others], linked[np.ix_(some, others)]
     linked &= rows[left] @ rows[right].T >= COSINE
@@ -89,16 +104,22 @@ def link_vectors(embeddings: DataFrame, pivots: int = PIVOTS) -> DataFrame:
     by links) and ``kept`` for every row. Unusable vectors stand alone; rows with a null vec_id link with nothing."""
     vectors = stored(unit_vectors(embeddings), "vectors")
     sizes = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    sample = vectors.where(F.size("vector") == (sizes[0]["size"] if sizes else 0)).orderBy(F.xxhash64("id")).limit(pivots)
-    points = np.array([row["vector"] for row in sample.select("vector").collect()]).reshape(-1, sizes[0]["size"] if sizes else 1)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    size = sizes[0]["size"] if sizes else 1
+    sample = vectors.where(F.size("vector") == size).orderBy(F.xxhash64("id")).limit(pivots * SAMPLED).select("vector").toArrow()
+    sample = sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+    points = spread_points(sample / np.linalg.norm(sample, axis=1, keepdims=True), pivots)
     lists = stored(describe(vectors, points).withColumn("pivot", F.explode("pivots")), "inverted-lists")
     parts = lists.groupBy("pivot").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     pair = lambda i: F.struct(F.least("own", i).alias("part"), F.greatest("own", i).alias("other"))
     tasks = (lists.join(parts, "pivot").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
              .withColumn("pair", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair)))
              .select("pivot", "pair.part", "pair.other", "own", "id", "copies", "vector", "pivots"))
-    found = stored(tasks.groupBy("pivot", "part", "other").applyInArrow(join_parts, "id bigint, links bigint, first bigint"), "links")
+    least = min(SHARED, len(points))
+
+    def join(table: pa.Table) -> pa.Table:
+        return join_parts(table, least)
+
+    found = stored(tasks.groupBy("pivot", "part", "other").applyInArrow(join, "id bigint, links bigint, first bigint"), "links")
     groups = components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
     known = (vectors.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, F.col("id") == F.col("node"), "left")
              .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
