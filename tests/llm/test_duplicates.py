@@ -103,6 +103,11 @@ def test_vector_links_inside_a_large_group_of_near_copies(spark):
     assert sum(found.values()) >= 0.9 * true.sum()
 
 
+def test_the_only_two_vectors_link(spark):
+    rows = vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id bigint, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(1, 1, 1, True), (2, 1, 1, False)}
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
