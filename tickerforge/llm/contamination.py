@@ -17,6 +17,10 @@ from tickerforge.llm.texts import map_texts, read_documents
 
 #: Edits allowed per character of an item, and the words an item needs to count as evidence.
 EDIT_SHARE, LEAST_WORDS = 0.1, 5
+#: A word of a normalised text. Some scripts have no spaces between words: there, a word is taken to have two characters
+#: in Chinese and Japanese, and four in Thai, Lao, Khmer and Burmese.
+SHORT_WORDS, LONG_WORDS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\u30FC\uFF70", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = f"[{SHORT_WORDS}]{{1,2}}|[{LONG_WORDS}]{{1,4}}|[^ {SHORT_WORDS}{LONG_WORDS}]+"
 #: Benchmark text that one automaton holds; a larger benchmark is searched in several passes.
 BLOCK_CHARS = 4_000_000
 
@@ -125,7 +129,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
     Null and empty texts hold nothing. Null items and those with fewer than ``least_words`` words are not searched;
     equal items are each reported. Items are searched in blocks of bounded size, each against all documents."""
     normal_text = F.trim(F.regexp_replace(F.lower("text"), r"(?U)[\W_]+", " "))
-    items = benchmark.select("item_id", normal_text.alias("text")).where(F.size(F.split("text", " ")) >= least_words)
+    items = benchmark.select("item_id", normal_text.alias("text")).where(F.regexp_count("text", F.lit(WORD)) >= least_words)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     found = None
