@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -63,8 +64,9 @@ def near(part: tuple[int, int, int], others: list[tuple[int, int, int]], scopes:
 
 def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Weak parts that lie beside their counterparts: opaque strings joined to identifiers, access ids and endpoints."""
+    reached = list(accumulate((end for _, _, end in strong), max, initial=0))  # by the strong spans before each one
     opaque = [(m.start(), 4, m.end()) for m in OPAQUE.finditer(text)]
-    opaque = [part for part in opaque if all(part[2] <= s or part[0] >= e for s, _, e in near_overlaps(part, strong))]
+    opaque = [part for part in opaque if reached[bisect_left(strong, (part[2],))] <= part[0]]
     if not opaque:
         return []
     scopes = [m.end() for m in SCOPE_END.finditer(text)]
@@ -79,15 +81,6 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[in
     return sorted(found)
 
 
-def near_overlaps(part: tuple[int, int, int], strong: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Strong spans that may overlap a part: those that start before its end, back to the first that ends before it."""
-    at, found = bisect_left(strong, (part[2],)) - 1, []
-    while at >= 0 and len(found) < len(KINDS):
-        found.append(strong[at])
-        at -= 1
-    return found
-
-
 def find_credentials(docs: DataFrame) -> DataFrame:
     """doc_id and ``spans``: kind, start and end (code points, end exclusive) of every credential in the whole text, by
     start, then kind. Null and empty texts have an empty array."""
