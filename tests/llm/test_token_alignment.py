@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -68,6 +69,15 @@ def test_alignments(table, libraries, range_bytes):
     assert [tuple(row)[1:] for row in sorted(rows)] == expected(texts, libraries)
 
 
+def test_slices_of_a_column_give_their_own_tokens():
+    own = token_alignment.TwoTokenizers(*(open(path, "rb").read() for path in (BPE, PIECES)))
+    texts = pa.array(TEXTS * 3)
+    for part in (texts.slice(5, 20), texts.slice(20)):
+        found, wanted = own.encode(part), own.encode(pa.array(part.to_pylist()))
+        assert [tokens.ids.tolist() for tokens in found[:2]] == [tokens.ids.tolist() for tokens in wanted[:2]]
+        assert found[2].tolist() == wanted[2].tolist()
+
+
 def test_null_and_repeated_ids_and_an_empty_table(table):
     assert token_alignment.align_documents(table([]), BPE, PIECES).count() == 0
     rows = token_alignment.align_documents(table([(None, "a b"), (None, "a b"), (1, "a b"), (1, "c")]), BPE, PIECES, 2).collect()

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,17 +32,20 @@ from tokenizers import Tokenizer
 from tickerforge.llm.texts import read_documents, slices, stored
 from tickerforge.llm.word_ids import WordBook, lay_out
 
-#: Text handled at a time, and words whose ids a worker remembers.
-BLOCK_BYTES, WORDS_KEPT = 4 << 20, 300_000
+#: Text handled at a time, stretches of it that the tokenizers get in one call, and how many of them a worker remembers.
+BLOCK_BYTES, STRETCHES_PER_CALL, WORDS_KEPT = 2 << 20, 5_000, 200_000
 #: Longer texts are cut into ranges of this many bytes, and so many neighbouring fragments are joined at a time.
 RANGE_BYTES, FAN_IN = 64 << 10, 8
 #: A token of an open group as one integer: its end in the text, which tokenizer made it, and its id.
 END_SHIFT, SIDE = 21, 1 << 20
 
-#: Bytes after which a space starts a new stretch in both vocabularies: all but white space and, to be on the safe side,
-#: other characters that end in the same byte as a white-space character of several bytes.
-BEFORE_STRETCH = np.isin(np.arange(256), [*range(33, 127), *range(128, 192)]) & ~np.isin(
-    np.arange(256), [*range(0x80, 0x8b), 0x85, 0x9f, 0xa0, 0xa8, 0xa9, 0xaf])
+#: White space of Unicode beyond ASCII, as integers of its UTF-8 bytes.
+WIDE_SPACES = np.array([int.from_bytes(chr(sign).encode()) for sign in (
+    0x85, 0xa0, 0x1680, *range(0x2000, 0x200b), 0x2028, 0x2029, 0x202f, 0x205f, 0x3000)])
+#: What a byte before a space says: 0 for ASCII white space, 2 for bytes that may end other white space, else 1.
+BEFORE_SPACE = np.ones(256, np.uint8)
+BEFORE_SPACE[WIDE_SPACES & 255] = 2
+BEFORE_SPACE[[*range(9, 14), *range(28, 33)]] = 0
 
 
 def byte_signs() -> dict[str, int]:
@@ -54,7 +59,13 @@ def byte_signs() -> dict[str, int]:
 def stretch_starts(text: np.ndarray) -> np.ndarray:
     """Where a space follows a word. No token of either vocabulary crosses such a place, and what stands on one side has
     no influence on the tokens of the other."""
-    return np.flatnonzero((text[1:] == 32) & BEFORE_STRETCH[text[:-1]]) + 1
+    spots = np.flatnonzero(text[1:] == 32)
+    kinds = BEFORE_SPACE[text[spots]]
+    unsure = spots[kinds == 2]
+    two = text[np.maximum(unsure - 1, 0)].astype(np.int64) << 8 | text[unsure]
+    three = text[np.maximum(unsure - 2, 0)].astype(np.int64) << 16 | two
+    kinds[kinds == 2] = ~(np.isin(two, WIDE_SPACES) | np.isin(three, WIDE_SPACES))
+    return spots[kinds > 0] + 1
 
 
 class Tokens(NamedTuple):
@@ -82,19 +93,21 @@ class TwoTokenizers:
 
     def tokenize(self, stretches: list[bytes]) -> list[tuple[bytes, bytes] | None]:
         """The ids of both tokenizers; None if the tokens of one of them don't have the stretch's bytes."""
-        texts = [stretch.decode("utf-8", "replace") for stretch in stretches]
-        first = [found.ids for found in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self.second.encode([text[1:] for text in texts], num_threads=1)
-        whole = lambda ids, tokens, stretch: b"".join([tokens[i] for i in ids]) == stretch
-        return [(np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes())
-                if whole(a, self.first_bytes, stretch) and whole(b, self.second_bytes, stretch) else None
-                for a, b, stretch in zip(first, second, stretches)]
+        made, whole = [], lambda ids, tokens, stretch: b"".join([tokens[i] for i in ids]) == stretch
+        for some in batched(stretches, STRETCHES_PER_CALL):
+            texts = [stretch.decode("utf-8", "replace") for stretch in some]
+            first = [found.ids for found in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+            second = self.second.encode([text[1:] for text in texts], num_threads=1)
+            made += [(array("i", a).tobytes(), array("i", b).tobytes())
+                     if whole(a, self.first_bytes, stretch) and whole(b, self.second_bytes, stretch) else None
+                     for a, b, stretch in zip(first, second, some)]
+        return made
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens, np.ndarray]:
         """The tokens of both for all texts, and where each text ends in their bytes. Texts that are null or empty or
         whose bytes a tokenizer changes have no tokens and take no bytes."""
         texts = texts.cast(pa.large_binary())
-        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), pa.scalar(None, texts.type), texts)
+        texts = pc.replace_with_mask(texts, pc.equal(pc.binary_length(texts), 0), pa.scalar(None, texts.type))
         raw = pc.binary_join_element_wise(pa.scalar(b" ", texts.type), texts, pa.scalar(b"", texts.type)).fill_null(b"")
         stops = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
         data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[stops[0]:stops[-1]]
@@ -108,7 +121,7 @@ class TwoTokenizers:
         if None in found:
             changed = np.array([ids is None for ids in found])[codes]
             without = np.isin(np.arange(len(texts)), np.searchsorted(stops, starts[changed], "right"))
-            return self.encode(pc.if_else(pa.array(without), pa.scalar(None, texts.type), texts))
+            return self.encode(pc.replace_with_mask(texts, pa.array(without), pa.scalar(None, texts.type)))
         ids = [lay_out(codes, np.array([len(codes)]), [pair[side] for pair in found], np.dtype(np.int32))[0] for side in (0, 1)]
         tokens = [Tokens(own, np.cumsum(sizes[own])) for own, sizes in zip(ids, self.sizes)]
         return *tokens, stops
