@@ -22,11 +22,14 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def exact_mean(x: Column, whole: bool = False) -> Column:
-    """Mean of a double or integer column, independent of summation order.
+    """Mean of a double or integer column, independent of summation order for all usual values.
 
     Values are summed as decimals (exact for the shortest decimal form of each
     double), so the mean does not change with partitioning, batch boundaries or
     replays; the sum is divided as a double.  ``whole`` is for integers, whose
-    sums may then have 38 digits instead of 20.
+    sums may then have 38 digits instead of 20.  A group whose values or sum
+    don't fit, or that holds NaN, gets the ordinary mean of its doubles.
     """
-    return F.sum(x.cast("decimal(38,0)" if whole else "decimal(38,18)")).cast("double") / F.count(x)
+    exact = x.try_cast("decimal(38,0)" if whole else "decimal(38,18)")
+    total = F.try_sum(exact)
+    return F.when((F.count(exact) == F.count(x)) & total.isNotNull(), total.cast("double") / F.count(x)).otherwise(F.avg(x))

@@ -34,6 +34,20 @@ def merge_latest(stored: DataFrame | None, new: DataFrame, keys: Sequence[str],
     return latest_per_key(combined, keys, order_by)
 
 
+def row_changes(stored: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``new`` with a column ``change``: insert, update, or NULL where the stored row has equal values.
+
+    NULL equals NULL, NaN equals NaN, and text compares exactly.  A row with a
+    NULL key part matches no stored row and is an insert.
+    """
+    if stored is None:
+        return new.withColumn("change", F.lit("insert"))
+    values = F.struct(*[c for c in new.columns if c not in keys])
+    old = stored.select(*keys, values.alias("__old"))
+    return (new.join(old, list(keys), "left").select(*new.columns, F.when(F.col("__old").isNull(), "insert").when(
+        ~values.eqNullSafe(F.col("__old")), "update").alias("change")))
+
+
 _FILL_DEFAULTS: dict[type, object] = {T.StringType: "", T.LongType: 0, T.IntegerType: 0, T.DoubleType: 0.0}
 
 

@@ -6,7 +6,13 @@ is reading.  A stored table is therefore a folder of versions,
 next one.  A version counts only once its ``_SUCCESS`` marker exists, so a job
 that fails half way leaves the previous version current.  Numbers always
 count on, whoever writes.  A stream names each micro-batch in a mark; a replay
-of that batch finds the folder with its mark and writes nothing.
+of that batch finds the folder with its mark and writes nothing.  A table has
+one writer at a time.
+
+A table of dated rows can instead be stored by month (``write_months``): a
+version then holds only the months that a refresh changed, and readers take
+each month from the newest version that has it.  Files of other months stay as
+they are.
 
 The root comes from the session: ``spark.checkpoint.dir``, the shared folder
 the cluster names for lineage cuts and streaming state.
@@ -14,14 +20,17 @@ the cluster names for lineage cuts and streaming state.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION_WIDTH = 12
+_MONTH = "stored_month"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -143,6 +152,32 @@ class TableStore:
             w.parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- tables stored by month -----------------------------------------------
+    def month_folders(self, name: str) -> dict[str, str]:
+        """The newest folder of each stored month (yyyy-MM-dd of its first day)."""
+        found: dict[str, str] = {}
+        for _, path in sorted(self._complete(name).items()):
+            for st in self._fs.listStatus(self._Path(path)):
+                leaf = st.getPath().getName()
+                if leaf.startswith(f"{_MONTH}="):
+                    found[leaf.removeprefix(f"{_MONTH}=")] = st.getPath().toString()
+        return found
+
+    def read_months(self, name: str, months: Collection[dt.date] | None = None) -> DataFrame | None:
+        """The stored rows of the given months (by default of all); None when there are none."""
+        wanted = None if months is None else {str(m) for m in months}
+        paths = [path for month, path in self.month_folders(name).items() if wanted is None or month in wanted]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def write_months(self, name: str, df: DataFrame, month: Column, mark: str | None = None) -> None:
+        """Store ``df`` as the new contents of every month it has rows of; ``month`` is the first day of a row's month.
+
+        The rows are dealt to tasks by month, and a large month to several.
+        """
+        if self._replayed(name, mark) is None:
+            (df.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+             .write.mode("errorifexists").partitionBy(_MONTH).parquet(self._new_folder(name, mark)))
+
     def create_if_missing(self, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty table with ``schema`` unless one exists; return the current table."""
         cur = self.read(name)
