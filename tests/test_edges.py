@@ -8,7 +8,7 @@ from tickerforge.functions.numeric import exact_mean
 from tickerforge.plans import audits
 from tickerforge.plans.bronze import bronze
 from tickerforge.plans.extract import price_records, universe
-from tickerforge.plans.landing import _row_counts, cascade_delete
+from tickerforge.plans.landing import row_counts, cascade_delete
 from tickerforge.plans.prices import stale
 from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw
 from tickerforge.specs import PRICE_DATA
@@ -27,7 +27,7 @@ def test_integers_are_cut_toward_zero_whatever_their_decimals(spark):
 
 def test_empty_tables_count_zero_rows(spark):
     tables = {"full": spark.range(3), "empty": spark.range(0)}
-    assert {r.table_name: r.n for r in _row_counts(tables, "n").collect()} == {"full": 3, "empty": 0}
+    assert {r.table_name: r.n for r in row_counts(tables, "n").collect()} == {"full": 3, "empty": 0}
 
 
 #: Texts made up for the test, and the symbol that each one holds.
@@ -61,7 +61,7 @@ def test_audits_of_an_empty_table(spark):
 def test_deleted_symbols_leave_every_table(spark):
     rows = spark.createDataFrame([("X",), ("Y",), (None,)], "symbol string")
     kept = cascade_delete({"some": rows, "all": rows.where("symbol = 'X'"), "none": rows.where("false")}, rows.where("symbol = 'X'"))
-    assert {r.table_name: r.n for r in _row_counts(kept, "n").collect()} == {"some": 2, "all": 0, "none": 0}
+    assert {r.table_name: r.n for r in row_counts(kept, "n").collect()} == {"some": 2, "all": 0, "none": 0}
 
 
 def test_bars_that_change_between_captures(spark):

@@ -75,7 +75,7 @@ def run_order(payloads: DataFrame) -> DataFrame:
     return runs.select("run_id", "run_start", F.struct("run_start", "run_id").alias("run_key"))
 
 
-def _stored_key():
+def stored_key():
     """The run key of rows stored before a load: earlier than every run."""
     return F.struct(F.lit("0001-01-01 00:00:00").cast("timestamp").alias("run_start"),
                     F.lit(-1).cast("bigint").alias("run_id"))
@@ -125,7 +125,7 @@ def foreign_key_violations(records: dict[str, DataFrame], order: DataFrame, cons
     profiles = records[BASIC_INFO.name].where(F.col("symbol").isNotNull()).select("run_id", "symbol").distinct()
     known = (profiles.join(clean_runs, "run_id").groupBy("symbol").agg(F.min("run_key").alias("known_from")))
     if stored_profiles is not None:
-        known = known.unionByName(stored_profiles.select("symbol", _stored_key().alias("known_from")))
+        known = known.unionByName(stored_profiles.select("symbol", stored_key().alias("known_from")))
     parts = [records[name].where(F.col("symbol").isNotNull())
              .select("run_id", F.lit(name).alias("entity"), "capture_id", "pos", "symbol")
              for name in (PRICE_DATA.name, FUNDAMENTALS.name, HOLDERS.name, RATINGS.name)]
@@ -151,7 +151,7 @@ def judge_runs(order: DataFrame, constraint_bad: DataFrame, fk_bad: DataFrame) -
 
 # -- upserts ------------------------------------------------------------------
 
-def _typed_values(entity: Entity) -> list:
+def typed_values(entity: Entity) -> list:
     out = []
     for name, dtype in entity.landing_columns:
         if name == "id":
@@ -169,16 +169,19 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
     """The landing table after applying the accepted runs' records on top of ``stored``.
 
     Columns: the landing columns, plus first_run_id (the run that inserted
-    the key; NULL for rows stored before without one).
+    the key; NULL for rows stored before without one) and written_by (the key
+    of the run that wrote the row).  A run never replaces what a later run
+    wrote, in whatever order they are loaded.
     """
     values = [n for n, _ in entity.landing_columns if n != "id"]
     recs = (records.join(accepted.select("run_id", "run_key"), "run_id")
-            .select(*_typed_values(entity), "run_key", "captured_at", "capture_id", "pos",
-                    F.lit(None).cast("bigint").alias("id"), F.col("run_id").alias("first_run_id")))
+            .select(*typed_values(entity), "run_key", "captured_at", "capture_id", "pos",
+                    F.lit(None).cast("bigint").alias("id"), F.col("run_id").alias("first_run_id"), F.col("run_key").alias("first_seq")))
     rows = recs
     if stored is not None:
+        writer = F.coalesce("written_by", stored_key()) if "written_by" in stored.columns else stored_key()
         st = stored.select(*values,
-                           _stored_key().alias("run_key"), F.lit(None).cast("timestamp").alias("captured_at"),
+                           writer.alias("run_key"), stored_key().alias("first_seq"), F.lit(None).cast("timestamp").alias("captured_at"),
                            F.lit(None).cast("bigint").alias("capture_id"), F.lit(None).cast("int").alias("pos"),
                            (F.col("id") if entity.has_id else F.lit(None)).cast("bigint").alias("id"),
                            (F.col("first_run_id") if "first_run_id" in stored.columns else F.lit(None))
@@ -194,16 +197,17 @@ def upsert(entity: Entity, records: DataFrame, accepted: DataFrame, stored: Data
     latest = (rows.where(~any_null).groupBy(*keys).agg(
         F.max(F.struct(*order_fields, *rest)).alias(_W),
         F.max("id").alias("kept_id"),
-        F.min("run_key").alias("first_seq"),
-        F.min_by("first_run_id", "run_key").alias("first_run_id"))
+        F.min("first_seq").alias("first_seq"),
+        F.min_by("first_run_id", "first_seq").alias("first_run_id"))
         .select(*keys, *[F.col(f"{_W}.{c}").alias(c) for c in rest], "kept_id", "first_seq", "first_run_id",
+                F.col(f"{_W}.run_key").alias("written_by"),
                 F.col(f"{_W}.capture_id").alias("capture_id"), F.col(f"{_W}.pos").alias("pos")))
-    loose = rows.where(any_null).select(*keys, *rest, F.col("id").alias("kept_id"),
-                                        F.col("run_key").alias("first_seq"), "first_run_id", "capture_id", "pos")
+    loose = rows.where(any_null).select(*keys, *rest, F.col("id").alias("kept_id"), "first_seq", "first_run_id",
+                                        F.col("run_key").alias("written_by"), "capture_id", "pos")
     table = latest.unionByName(loose)
     if not entity.has_id:
-        return table.select(*values, "first_run_id")
-    return assign_ids(table, stored).select("id", *values, "first_run_id")
+        return table.select(*values, "first_run_id", "written_by")
+    return assign_ids(table, stored).select("id", *values, "first_run_id", "written_by")
 
 
 def assign_ids(table: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -218,7 +222,7 @@ def assign_ids(table: DataFrame, stored: DataFrame | None) -> DataFrame:
     # One scalar: the largest stored id.
     top = stored.agg(F.max("id")).first()[0] if stored is not None else None
     new = table.where(F.col("kept_id").isNull())
-    order = ["first_seq", *[c for c in table.columns if c not in ("kept_id", "first_seq", "first_run_id")]]
+    order = ["first_seq", *[c for c in table.columns if c not in ("kept_id", "first_seq", "first_run_id", "written_by")]]
     numbered = dense_numbers(spark, new, order, "id", start=int(top or 0) + 1)
     kept = table.where(F.col("kept_id").isNotNull()).withColumn("id", F.col("kept_id"))
     return kept.unionByName(numbered.select(*kept.columns))
@@ -247,7 +251,7 @@ def run_history(records: dict[str, DataFrame], runs: DataFrame,
         writers = keyed.select("run_key", F.lit(False).alias("before"), *keys)
         if stored is not None and stored.get(name) is not None:
             writers = writers.unionByName(stored[name].where(~any_null).select(
-                _stored_key().alias("run_key"), F.lit(True).alias("before"), *keys))
+                stored_key().alias("run_key"), F.lit(True).alias("before"), *keys))
         firsts = writers.groupBy(*keys).agg(F.min("run_key").alias("first"), F.max("before").alias("before"))
         inserted = (firsts.where(~F.col("before")).select(F.col("first.run_id").alias("run_id"))
                     .groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted")))
@@ -330,9 +334,10 @@ def run_landing_load(spark: SparkSession, payloads: DataFrame, store: TableStore
 
 
 def landing_schema(entity: Entity) -> T.StructType:
-    """The stored landing table: the landing columns plus the run that first inserted each key."""
+    """The stored landing table: the landing columns plus the runs that inserted each key and wrote its row."""
     fields = [T.StructField(n, _TYPES[t](), n != "id") for n, t in entity.landing_columns]
-    return T.StructType(fields + [T.StructField("first_run_id", T.LongType(), True)])
+    run = T.StructType([T.StructField("run_start", T.TimestampType()), T.StructField("run_id", T.LongType())])
+    return T.StructType(fields + [T.StructField("first_run_id", T.LongType()), T.StructField("written_by", run)])
 
 
 def create_landing(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
@@ -422,12 +427,12 @@ def cascade_delete_symbols(spark: SparkSession, base: str) -> DataFrame:
     load = run_landing_load(spark, read_payloads(spark, base), store)
     removed = read_tracked(spark, base).where(F.col("removed_on").isNotNull())
     after = store.write_set(LANDING, cascade_delete(load.tables, removed))
-    return (_row_counts(load.tables, "rows_before").join(_row_counts(after, "rows_after"), "table_name")
+    return (row_counts(load.tables, "rows_before").join(row_counts(after, "rows_after"), "table_name")
             .select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
                     "rows_after"))
 
 
-def _row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """Rows per table; an empty table counts 0."""
     parts = [df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name) for t, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -50,6 +50,15 @@ def merge_months(store: TableStore, entity: Entity, result: DataFrame) -> tuple[
     return changes, written
 
 
+def merge_table(store: TableStore, entity: Entity, result: DataFrame) -> DataFrame:
+    """Merge silver rows of an undated entity into its table, which is written only if a row changes."""
+    changes = row_changes(store.read(entity.silver_model), result, entity.silver_key).checkpoint(eager=True)
+    new = changes.where("change IS NOT NULL").drop("change")
+    if not new.isEmpty():
+        store.write(entity.silver_model, merge_by_key(store.read(entity.silver_model), new, entity.silver_key))
+    return changes
+
+
 def refresh_gold_months(store: TableStore, months: list[dt.date]) -> None:
     """Recompute both monthly summaries for the given months from the stored silver prices."""
     if months:
@@ -59,7 +68,7 @@ def refresh_gold_months(store: TableStore, months: list[dt.date]) -> None:
 
 
 def refresh_months(spark: SparkSession, raws: Mapping[str, DataFrame], store: TableStore) -> dict[str, DataFrame]:
-    """Bring the stored months up to date with new envelopes; returns each entity's rows with their ``change``.
+    """Bring the stored tables up to date with new envelopes; returns each entity's rows with their ``change``.
 
     All silver results are stored before the first table changes, so an
     invalid date fails the refresh and leaves every table as it was.
@@ -68,6 +77,9 @@ def refresh_months(spark: SparkSession, raws: Mapping[str, DataFrame], store: Ta
     results = {name: build_silver(raw, ENTITIES[name]).checkpoint(eager=True) for name, raw in raws.items()}
     changes = {}
     for name, result in results.items():
+        if not ENTITIES[name].dated:
+            changes[name] = merge_table(store, ENTITIES[name], result)
+            continue
         changes[name], written = merge_months(store, ENTITIES[name], result)
         if name == PRICE_DATA.name:
             refresh_gold_months(store, written)

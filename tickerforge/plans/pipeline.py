@@ -43,18 +43,19 @@ SPLIT_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def refresh_from_raw(spark: SparkSession, raws: Mapping[str, DataFrame], store: TableStore,
-                     fail_on_checks: bool = True) -> DataFrame:
+                     fail_on_checks: bool = True, dates_checked: bool = False) -> DataFrame:
     """Bronze views, five silver merges, both gold tables and the check report from raw tables.
 
     Returns the stored per-bank monthly summary, ordered by symbol, newest
     month first.  The five silver results are checkpointed (to the shared
     checkpoint folder) before the first silver write, so a malformed date in
-    any raw table fails the job before a stored table changes.
+    any raw table fails the job before a stored table changes.  With
+    ``dates_checked`` the raw tables hold no malformed dates.
     """
     storage_root(spark)
     for name, raw in raws.items():
         bronze(raw, ENTITIES[name]).createOrReplaceTempView(bronze_view_name(ENTITIES[name]))
-    results = {name: build_silver(raw, ENTITIES[name]).checkpoint(eager=True) for name, raw in raws.items()}
+    results = {name: build_silver(raw, ENTITIES[name], dates_checked=dates_checked).checkpoint(eager=True) for name, raw in raws.items()}
     silver = {}
     for name, result in results.items():
         store_silver(store, ENTITIES[name], result)

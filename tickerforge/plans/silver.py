@@ -26,12 +26,16 @@ ORDER = ("_airbyte_extracted_at", "_airbyte_raw_id")
 
 
 def typed_bronze(raw: DataFrame, entity: Entity, years: Sequence[int] = SILVER_YEARS,
-                 fill_defaults: bool = True) -> DataFrame:
-    """Bronze rows with their envelope order columns, dates cast and validated, years applied."""
+                 fill_defaults: bool = True, dates_checked: bool = False) -> DataFrame:
+    """Bronze rows with their envelope order columns, dates cast and validated, years applied.
+
+    With ``dates_checked`` the caller has taken out rows with invalid dates.
+    """
     df = bronze(raw, entity, keep_envelope=True, fill_defaults=fill_defaults)
     df = df.select(*entity.bronze_columns, *ORDER)
     if entity.dated:
-        df = df.withColumn("date", strict_date(F.col("date"), entity.name))
+        date = F.col("date")
+        df = df.withColumn("date", F.try_to_date(date, "yyyy-MM-dd") if dates_checked else strict_date(date, entity.name))
         df = df.where(in_years(F.col("date"), years))
     return df
 
@@ -50,9 +54,9 @@ def finish_silver(latest: DataFrame, entity: Entity, keep_order: bool = False) -
 
 
 def build_silver(raw: DataFrame, entity: Entity, years: Sequence[int] = SILVER_YEARS,
-                 fill_defaults: bool = True, keep_order: bool = False) -> DataFrame:
+                 fill_defaults: bool = True, keep_order: bool = False, dates_checked: bool = False) -> DataFrame:
     """The silver rows of one raw envelope table."""
-    typed = typed_bronze(raw, entity, years, fill_defaults)
+    typed = typed_bronze(raw, entity, years, fill_defaults, dates_checked)
     latest = latest_per_key(typed, entity.silver_key, ORDER)
     return finish_silver(latest, entity, keep_order)
 
