@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.payloads import at, bar, capture, frame, info
-from tickerforge.plans import pipeline
+from tickerforge.plans import gold, months, pipeline
 from tickerforge.plans.checks import NOT_NULL_CHECKS, UNIQUE_CHECKS
 from tickerforge.plans.silver import build_silver, store_silver
 from tickerforge.sources.store import TableStore, fresh_folder
@@ -75,8 +75,7 @@ def test_hourly_run_gold_matches_landing_prices_and_is_repeatable(spark):
 
 
 def test_incremental_gold_equals_full_rebuild(spark, sf):
-    from tickerforge.plans import gold
-    got = pipeline.gold_incremental_refresh(spark, sf).collect()
+    got = months.gold_incremental_refresh(spark, sf).collect()
     want = gold.monthly_summary_by_bank(spark, sf).collect()
     assert_same_rows(got, want)
 

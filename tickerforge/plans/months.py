@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import month_start
 from tickerforge.operators.merge import merge_by_key, row_changes
-from tickerforge.plans.gold import GOLD_BY_BANK, GOLD_BY_MONTH, summarize_by_bank, summarize_by_month
+from tickerforge.plans.gold import GOLD_BY_BANK, GOLD_BY_MONTH, order_bank_months, summarize_by_bank, summarize_by_month
 from tickerforge.plans.pipeline import split_by_extraction
-from tickerforge.plans.silver import build_silver
+from tickerforge.plans.silver import build_silver, empty_silver
 from tickerforge.sources.store import TableStore, fresh_folder, storage_root
 from tickerforge.sources.tables import read_raw
 from tickerforge.specs import ENTITIES, HOLDERS, PRICE_DATA, RATINGS, Entity
@@ -109,3 +109,23 @@ def refresh_changed_months(spark: SparkSession, base: str) -> DataFrame:
     halves = {e.name: split_by_extraction(read_raw(spark, base, e.raw_table)) for e in (PRICE_DATA, HOLDERS, RATINGS)}
     refresh_months(spark, {name: first for name, (first, _) in halves.items()}, store)
     return month_report(store, refresh_months(spark, {name: second for name, (_, second) in halves.items()}, store))
+
+
+def two_price_refreshes(spark: SparkSession, base: str) -> tuple[TableStore, DataFrame]:
+    """Silver prices and gold stored by two refreshes, split by extraction time; also returns silver without rows."""
+    store = TableStore(spark, fresh_folder(spark, "warehouse"))
+    for part in split_by_extraction(read_raw(spark, base, PRICE_DATA.raw_table)):
+        refresh_months(spark, {PRICE_DATA.name: part}, store)
+    return store, empty_silver(spark, PRICE_DATA)
+
+
+def silver_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Silver prices built in two runs, the second merged into the stored months that it changes."""
+    store, empty = two_price_refreshes(spark, base)
+    return store.read_months(PRICE_DATA.silver_model, default=empty)
+
+
+def gold_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The per-bank monthly summary after a second silver run, recomputed only for the months that run changed."""
+    store, empty = two_price_refreshes(spark, base)
+    return order_bank_months(store.read_months(GOLD_BY_BANK, default=summarize_by_bank(empty)))

@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerforge.functions.dates import latest_instant, month_start
+from tickerforge.functions.dates import latest_instant
 from tickerforge.operators.merge import merge_by_key, sync_schema
 from tickerforge.plans.bronze import bronze, bronze_view_name
 from tickerforge.plans.checks import run_suite
@@ -102,45 +102,13 @@ def hourly_refresh_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     return hourly_run(spark, read_payloads(spark, base), store)
 
 
-# -- incremental runs -----------------------------------------------------------
+# -- runs split by time -----------------------------------------------------------
 
 def split_by_extraction(raw: DataFrame, at: dt.datetime = SPLIT_AT) -> tuple[DataFrame, DataFrame]:
     cut = F.lit(at).cast("timestamp")
     return raw.where(F.col("_airbyte_extracted_at") < cut), raw.where(F.col("_airbyte_extracted_at") >= cut)
 
 
-def refresh_gold_for(store: TableStore, silver: DataFrame, changed: DataFrame) -> DataFrame:
-    """Recompute gold for the changed (symbol, month) pairs and merge them into stored gold."""
-    keys = changed.select("symbol", month_start(F.col("date")).alias("month")).distinct()
-    touched = silver.join(keys, (silver["symbol"] == keys["symbol"])
-                          & (month_start(silver["date"]) == keys["month"]), "left_semi")
-    fresh = summarize_by_bank(touched)
-    return store.write(GOLD_BY_BANK, merge_by_key(store.read(GOLD_BY_BANK), fresh, ["symbol", "month"]))
-
-
-def two_run_silver(spark: SparkSession, base: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
-    """Silver prices built in two runs split by extraction time; returns (run 2 result, stored silver)."""
-    first, second = split_by_extraction(read_raw(spark, base, PRICE_DATA.raw_table))
-    store_silver(store, PRICE_DATA, build_silver(first, PRICE_DATA))
-    publish_gold(store, GOLD_BY_BANK, summarize_by_bank(store.read(PRICE_DATA.silver_model)))
-    result = build_silver(second, PRICE_DATA)
-    store_silver(store, PRICE_DATA, result)
-    return result, store.read(PRICE_DATA.silver_model)
-
-
-def silver_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Silver prices built in two runs, the second merged into the stored first by key."""
-    store = TableStore(spark, fresh_folder(spark, "warehouse"))
-    return two_run_silver(spark, base, store)[1]
-
-
-def gold_incremental_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """After the second silver run, refresh gold only for the symbol-months it touched."""
-    store = TableStore(spark, fresh_folder(spark, "warehouse"))
-    result, silver = two_run_silver(spark, base, store)
-    return order_bank_months(refresh_gold_for(store, silver, result))
-
-
 # -- schema change ----------------------------------------------------------------
 
 def profile_model_v2(raw: DataFrame, years: Sequence[int] = SILVER_YEARS) -> DataFrame:

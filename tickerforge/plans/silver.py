@@ -19,7 +19,7 @@ from tickerforge.operators.latest import latest_per_key
 from tickerforge.operators.merge import merge_by_key, sync_schema
 from tickerforge.plans.bronze import bronze
 from tickerforge.sources.store import TableStore, fresh_folder
-from tickerforge.sources.tables import read_raw
+from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw
 from tickerforge.specs import BASIC_INFO, ENTITIES, FUNDAMENTALS, HOLDERS, PRICE_DATA, RATINGS, SILVER_YEARS, Entity
 
 ORDER = ("_airbyte_extracted_at", "_airbyte_raw_id")
@@ -61,6 +61,11 @@ def build_silver(raw: DataFrame, entity: Entity, years: Sequence[int] = SILVER_Y
     return finish_silver(latest, entity, keep_order)
 
 
+def empty_silver(spark: SparkSession, entity: Entity) -> DataFrame:
+    """A silver table without rows."""
+    return build_silver(spark.createDataFrame([], ENVELOPE_SCHEMA), entity)
+
+
 def store_silver(store: TableStore, entity: Entity, result: DataFrame) -> DataFrame:
     """Merge a silver result into the stored table by key; return the rows of this result as stored.
 

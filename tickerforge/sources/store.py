@@ -163,11 +163,12 @@ class TableStore:
                     found[leaf.removeprefix(f"{_MONTH}=")] = st.getPath().toString()
         return found
 
-    def read_months(self, name: str, months: Collection[dt.date] | None = None) -> DataFrame | None:
-        """The stored rows of the given months (by default of all); None when there are none."""
+    def read_months(self, name: str, months: Collection[dt.date] | None = None, default: DataFrame | None = None
+                    ) -> DataFrame | None:
+        """The stored rows of the given months (by default of all); ``default`` when there are none."""
         wanted = None if months is None else {str(m) for m in months}
         paths = [path for month, path in self.month_folders(name).items() if wanted is None or month in wanted]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.parquet(*paths) if paths else default
 
     def write_months(self, name: str, df: DataFrame, month: Column, mark: str | None = None) -> None:
         """Store ``df`` as the new contents of every month it has rows of; ``month`` is the first day of a row's month.

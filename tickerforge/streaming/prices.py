@@ -5,11 +5,13 @@ Raw price envelopes arrive as files.  Each micro-batch is handled in
 
 1. parse and validate the batch (an invalid date fails the query), keep
    2023-2024, and reduce it to the latest envelope per (symbol, date);
-2. merge it into the stored silver state, keeping per key whichever envelope
-   is latest by (extraction time, raw id), so a late, older envelope changes
-   nothing and an envelope seen twice counts once;
-3. recompute gold only for the (symbol, month) pairs the batch touched and
-   merge them into stored gold.
+2. merge it into the stored silver state of the months it has bars of, keeping
+   per key whichever envelope is latest by (extraction time, raw id), so a late,
+   older envelope changes nothing and an envelope seen twice counts once;
+3. recompute gold for those months alone.
+
+Silver state and gold are stored by month: files of other months stay as they
+are.
 
 Every write of silver state and gold carries the mark of its micro-batch.  A
 batch replayed after a crash finds what it has written in place and writes the
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import month_start
 from tickerforge.operators.latest import latest_per_key
-from tickerforge.operators.merge import merge_by_key, merge_latest
+from tickerforge.operators.merge import merge_latest
 from tickerforge.plans.gold import GOLD_BY_BANK, order_bank_months, summarize_by_bank
-from tickerforge.plans.silver import ORDER, finish_silver, typed_bronze
+from tickerforge.plans.silver import ORDER, empty_silver, finish_silver, typed_bronze
 from tickerforge.sources.replay import slice_in_order, slices_glob, write_slice
 from tickerforge.sources.store import TableStore, batch_mark, fresh_folder
 from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw, read_stream, table_path
@@ -59,18 +61,18 @@ class PriceRefresh:
         store, mark = self.store, batch_mark(self.stream, batch_id)
         latest = finish_silver(latest_per_key(typed_bronze(batch, PRICE_DATA), KEY, ORDER), PRICE_DATA,
                                keep_order=True).persist()
+        month = month_start(F.col("date"))
         try:
-            state = store.write(SILVER_STATE, merge_latest(store.read(SILVER_STATE), latest, KEY, ORDER), mark)
+            months = [r[0] for r in latest.select(month).distinct().collect()]  # bounded by the calendar
+            if months:
+                state = merge_latest(store.read_months(SILVER_STATE, months), latest, KEY, ORDER)
+                store.write_months(SILVER_STATE, state, month, mark)
             if self.interrupt_batch == batch_id:
                 self.interrupt_batch = None
                 raise RefreshInterrupted(f"recovery drill: stopped inside batch {batch_id}")
-            if self.with_gold:
-                changed = latest.select("symbol", month_start(F.col("date")).alias("month")).distinct()
-                silver = state.select(*PRICE_DATA.silver_columns)
-                touched = silver.join(changed, (silver["symbol"] == changed["symbol"])
-                                      & (month_start(silver["date"]) == changed["month"]), "left_semi")
-                store.write(GOLD_BY_BANK, merge_by_key(store.read(GOLD_BY_BANK),
-                                                       summarize_by_bank(touched), ["symbol", "month"]), mark)
+            if months and self.with_gold:
+                silver = store.read_months(SILVER_STATE, months)
+                store.write_months(GOLD_BY_BANK, summarize_by_bank(silver), F.col("month"), mark)
         finally:
             latest.unpersist()
 
@@ -85,11 +87,11 @@ def run_refresh(spark: SparkSession, source: str, store: TableStore, checkpoint:
 
 
 def stored_silver(store: TableStore) -> DataFrame:
-    return store.read(SILVER_STATE).select(*PRICE_DATA.silver_columns)
+    return store.read_months(SILVER_STATE, default=empty_silver(store.spark, PRICE_DATA)).select(*PRICE_DATA.silver_columns)
 
 
 def stored_gold(store: TableStore) -> DataFrame:
-    return order_bank_months(store.read(GOLD_BY_BANK))
+    return order_bank_months(store.read_months(GOLD_BY_BANK, default=summarize_by_bank(empty_silver(store.spark, PRICE_DATA))))
 
 
 # -- jobs ---------------------------------------------------------------------
