@@ -88,3 +88,14 @@ def test_trie_counts_match_every_segmentation(words):
 def test_token_counts_cover_blank_texts(table):
     rows = {r.doc_id: (r.n_words, r.n_tokens) for r in unigram_counts.count_tokens(table([(1, None), (2, " "), (3, "the the"), (4, "the")]), PIECES).collect()}
     assert rows[1] == rows[2] == (0, 0) and rows[3] == (2, 2 * rows[4][1])
+
+
+def test_byte_bpe_cuts_long_input_over_queries(library, monkeypatch):
+    """Long words and a long text, made up for the test, that no single query may hold."""
+    monkeypatch.setattr(byte_bpe, "IDS_PER_QUERY", 1_000)
+    coder = byte_bpe.coder(open(RANKS, "rb").read())
+    texts = [" ".join(chr(97 + i) * 3 + "xyzq" * 80 for i in range(12)), "plain words again " * 500]
+    ids, ends = coder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [library.encode_ordinary(text) for text in texts]
+    long = ids[ends[0]:]
+    assert len(long) > 1_000 and coder.decode(long, np.array([len(long)])) == [texts[1].encode()]

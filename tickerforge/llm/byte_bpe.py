@@ -24,8 +24,8 @@ from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens of one recursive query, remembered pre-tokens of one worker, and ids of one decoding query.
-WORDS_PER_QUERY, WORDS_KEPT, IDS_PER_QUERY = 50_000, 400_000, 500_000
+#: Remembered pre-tokens of one worker, and ids of one query (bytes at first, when encoding).
+WORDS_KEPT, IDS_PER_QUERY = 400_000, 500_000
 #: Text encoded at a time: larger slices repeat fewer words.
 SLICE_BYTES = 8 << 20
 #: A longer pre-token (in bytes) is merged with a heap: the recursive query rewrites the whole word at each merge.
@@ -121,8 +121,8 @@ class BytePairCoder:
                 made[i] = np.array(self.merge_long(raw), "<i4").tobytes()
             else:
                 todo.append((i, raw))
-        for start in range(0, len(todo), WORDS_PER_QUERY):
-            some = todo[start:start + WORDS_PER_QUERY]
+        for start, stop in runs(np.cumsum([len(raw) for _, raw in todo])):
+            some = todo[start:stop]
             text = np.frombuffer(b"".join([raw for _, raw in some]), np.uint8)
             word = np.repeat(np.arange(len(some), dtype=np.int32), [len(raw) for _, raw in some])
             found = self._query(MERGE_WORDS, "symbols", {"word": word, "pos": np.arange(len(text), dtype=np.int32),
@@ -152,7 +152,10 @@ class BytePairCoder:
         return lay_out(codes, ends, [b"".join([known[piece] for piece in pieces]) for pieces in found], np.dtype("<i4"))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-        """The bytes of each of several id sequences laid end to end."""
+        """The bytes of each of several id sequences laid end to end. One that is too long for a query is cut."""
+        if len(ids) > IDS_PER_QUERY and len(lengths) == 1:
+            parts = (ids[start:start + IDS_PER_QUERY] for start in range(0, len(ids), IDS_PER_QUERY))
+            return [b"".join(self.decode(part, np.array([len(part)]))[0] for part in parts)]
         made = [b""] * len(lengths)
         found = self._query(JOIN_BYTES, "tokens", {"doc": np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
                                                    "pos": np.arange(len(ids), dtype=np.int32), "id": ids})
@@ -162,7 +165,7 @@ class BytePairCoder:
 
 
 def runs(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of id sequences that one query decodes. ``ends`` says where each sequence ends."""
+    """Runs of sequences that fit one query. ``ends`` says where each sequence ends."""
     start = before = 0
     while start < len(ends):
         stop = max(start + 1, int(np.searchsorted(ends, before + IDS_PER_QUERY, "right")))

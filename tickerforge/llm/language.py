@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerforge.llm.texts import map_texts, read_documents
+from tickerforge.llm.texts import in_sample, map_texts, read_documents
 from tickerforge.llm.word_ids import distinct
 
 #: First code points of the scripts told apart; letters below the first range and between unlisted scripts fall in the
@@ -67,13 +67,13 @@ def best_path(scores: np.ndarray, codes: np.ndarray, ends: np.ndarray, price: fl
     starts = np.concatenate([[0], ends[:-1]])
     order = np.argsort(starts - ends, kind="stable")  # longest text first
     starts, sizes = starts[order], (ends - np.concatenate([[0], ends[:-1]]))[order]
-    path = np.zeros(len(codes), np.int8)
+    path = np.zeros(len(codes), np.int16)
     if not len(codes):
         return path
     active = np.searchsorted(-sizes, -np.arange(sizes[0] + 1), "left")  # texts with more than so many words
-    stayed, best = np.zeros((len(codes), scores.shape[1]), bool), np.zeros(len(codes), np.int8)
+    stayed, best = np.zeros((len(codes), scores.shape[1]), bool), np.zeros(len(codes), np.int16)
     state = scores[codes[starts[:active[0]]]]
-    finals = np.zeros(len(sizes), np.int8)
+    finals = np.zeros(len(sizes), np.int16)
     finals[:active[0]] = state.argmax(1)
     for step in range(1, sizes[0]):
         n = active[step]
@@ -100,7 +100,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     The sample is drawn by a hash of the text, and its size does not grow with the table."""
     known = labelled.select("lang", "text").where("text IS NOT NULL AND lang IS NOT NULL")
     part = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = known.where(in_sample(F.col("text"), part))
 
     def work(batches):
         for batch in batches:
@@ -137,7 +137,8 @@ def label_texts(docs: DataFrame, model: LanguageModel, price: float = SWITCH_PRI
             nothing = pa.array([0.0] * len(texts)), pa.array([[]] * len(texts), SPANS)
             return {"lang_pred": pa.array(["und"] * len(texts)), "score": nothing[0], "spans": nothing[1]}
         scores, lengths = model.word_scores(words)
-        filled = lengths[codes] > 0  # splitting leaves empty strings at the borders of a text
+        # Splitting leaves empty strings at the borders of a text, and marks without a letter are no word.
+        filled = pc.match_substring_regex(pa.array(words, pa.string()), r"\pL").to_numpy(zero_copy_only=False)[codes]
         ends, codes = np.concatenate([[0], np.cumsum(filled)])[ends], codes[filled]
         path = best_path(scores, codes, ends, price)
         text = np.repeat(np.arange(len(ends)), np.diff([0, *ends]))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickerforge.sources.store import fresh_folder
 
@@ -43,6 +43,12 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]],
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {schema}")
 
 
+def in_sample(value: Column, part: float) -> Column:
+    """Whether a row is in a sample of ``part`` of all rows, by a hash of ``value``; ``part`` may be as small as 1e-12."""
+    million, hashed = F.lit(1_000_000), F.xxhash64(value)
+    return F.pmod(hashed, million) * million + F.pmod(F.shiftright(hashed, 20), million) < F.lit(int(part * 10 ** 12))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage."""
     spark = df.sparkSession

@@ -32,7 +32,8 @@ BLOCK_IDS, WORDS_KEPT = 1 << 18, 1_200_000
 #: Text tokenized at a time: larger slices repeat fewer words.
 SLICE_BYTES = 16 << 20
 #: A full stop or comma at the end of a word is always a token of its own: cut off, it leaves fewer distinct words.
-LAST_SIGN = r"(\pL)([.,])(\s|$)"
+#: Not so after a capital I with dot, whose lower-case form ends in a mark that joins the sign.
+LAST_SIGN = r"([^\PLİ])([.,])(\s|$)"
 #: Texts to tokenize in one piece: with control characters that only Arrow takes for white space, or with what may be
 #: the name of a special token.
 NOT_WORDS = r"[\x1c-\x1f]|<\|"

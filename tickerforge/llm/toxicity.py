@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerforge.llm.texts import map_texts, read_documents
+from tickerforge.llm.texts import in_sample, map_texts, read_documents
 
 #: Labelled rows that a model learns from, at most about so many; features it keeps; grades above "not toxic".
 SAMPLE_ROWS, FEATURES, SEVERE_GRADES = 20_000, 300, 3
@@ -96,7 +96,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
     Rows without a text or a label teach nothing. Without toxic rows the model finds every text clean."""
     known = labels.select("doc_id", "toxic").where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     part = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = known.where(in_sample(F.col("doc_id"), part))
     labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("doc_id", "text", "toxic").persist()
     names = telling_features(labelled, features)
 
