@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerforge.functions.dates import month_start
 from tickerforge.functions.numeric import safe_ratio
 from tickerforge.operators.asof import asof_join
 from tickerforge.operators.latest import latest_per_key
@@ -67,6 +68,25 @@ def value_check(holders: DataFrame, prices: DataFrame) -> DataFrame:
                     safe_ratio(F.col("value"), implied).alias("ratio"))
 
 
+def portfolio_returns(holders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly return of each holder's portfolio as last reported before the month began.
+
+    A month counts the positions of the last quarter that ended before it, at
+    the last closes of the month before and of the month itself.  Positions
+    without shares, or in banks without both closes, are left out.
+    """
+    closes = (prices.where("close_price > 0").groupBy("symbol", month_start(F.col("date")).alias("month"))
+              .agg(F.max_by("close_price", "date").alias("close")))
+    before = closes.select("symbol", F.add_months("month", 1).alias("month"), F.col("close").alias("close_before"))
+    moves = closes.join(before, ["symbol", "month"]).withColumn("quarter", F.trunc(F.add_months("month", -3), "quarter"))
+    held = (holders.groupBy("symbol", "holder", F.trunc("date", "quarter").alias("quarter"))
+            .agg(F.max_by("shares", "date").alias("shares")).where("shares > 0"))
+    worth = (held.join(moves, ["symbol", "quarter"]).groupBy("holder", "month")
+             .agg(F.count(F.lit(1)).alias("banks"), F.sum(F.col("shares") * F.col("close_before")).alias("start_value"),
+                  F.sum(F.col("shares") * F.col("close")).alias("end_value")))
+    return worth.withColumn("ret", F.col("end_value") / F.col("start_value") - 1)
+
+
 # -- jobs ---------------------------------------------------------------------
 
 def latest_holder_positions(spark: SparkSession, base: str) -> DataFrame:
@@ -92,3 +112,8 @@ def holder_breadth(spark: SparkSession, base: str) -> DataFrame:
 def holders_value_check(spark: SparkSession, base: str) -> DataFrame:
     """Each holding's reported value against shares times the close on the report date."""
     return value_check(silver_of(spark, base, "holders"), silver_prices(spark, base))
+
+
+def holder_portfolio_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly return of each institution's reported bank portfolio."""
+    return portfolio_returns(silver_of(spark, base, "holders"), silver_prices(spark, base))

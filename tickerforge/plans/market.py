@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerforge.functions.dates import month_start
 from tickerforge.functions.numeric import safe_ratio
+from tickerforge.operators.asof import asof_join
 from tickerforge.plans.silver import silver_of, silver_prices
 from tickerforge.specs import BASIC_INFO, FUNDAMENTALS, HOLDERS, RATINGS
 
@@ -54,6 +55,36 @@ def panel(prices: DataFrame, profiles: DataFrame, fundamentals: DataFrame, holde
                        safe_ratio(F.col("institutional_shares"), F.col("shares_issued")).alias("institutional_ratio"), "upgrades", "downgrades")
 
 
+def track_record(ratings: DataFrame, prices: DataFrame, fundamentals: DataFrame) -> DataFrame:
+    """Mean daily return of banks, and of the index, while a firm's latest call on them was up or down.
+
+    A call counts from the market day after it until the firm's next call on
+    the bank.  Returns are summed along each bank's days once; a call then needs
+    only the sums at its start and end, however many days it was in force.
+    """
+    days = (market_index(prices, fundamentals).withColumn("day_before", F.lag("date").over(Window.orderBy("date")))
+            .select("date", "day_before", F.col("ret").alias("index_ret")))
+    closes = prices.where("close_price > 0").select("symbol", "date", "close_price")
+    before = closes.select("symbol", F.col("date").alias("day_before"), F.col("close_price").alias("close_before"))
+    so_far = Window.partitionBy("symbol").orderBy("day_before")
+    sums = (closes.join(days, "date").join(before, ["symbol", "day_before"])
+            .select("symbol", "day_before", F.count(F.lit(1)).over(so_far).alias("days"),
+                    F.sum(F.col("close_price") / F.col("close_before") - 1).over(so_far).alias("ret"),
+                    F.sum("index_ret").over(so_far).alias("index_ret")))
+    calls = (ratings.where(F.col("action").isin("up", "down"))
+             .withColumn("next", F.lead("date").over(Window.partitionBy("symbol", "firm").orderBy("date"))))
+    ends = calls.select("symbol", "firm", "action", F.explode(F.array(
+        F.struct(F.lit(-1).alias("sign"), F.date_sub("date", 1).alias("until")),
+        F.struct(F.lit(1).alias("sign"), F.coalesce(F.date_sub("next", 1), F.lit("9999-12-31").cast("date")).alias("until")))).alias("end"))
+    found = asof_join(ends.select("symbol", "firm", "action", "end.*"), sums, ["symbol"], "until", "day_before", ["days", "ret", "index_ret"])
+    per_bank = (found.groupBy("firm", "action", "symbol")
+                .agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("days", "ret", "index_ret"))).where("days > 0"))
+    return (per_bank.groupBy("firm", "action").agg(F.count(F.lit(1)).alias("banks"), F.sum("days").alias("bank_days"),
+                                                   F.sum("ret").alias("ret"), F.sum("index_ret").alias("index_ret"))
+            .select("firm", "action", "banks", "bank_days", (F.col("ret") / F.col("bank_days")).alias("mean_ret"),
+                    (F.col("index_ret") / F.col("bank_days")).alias("mean_index_ret")))
+
+
 def bank_index_daily(spark: SparkSession, base: str) -> DataFrame:
     """A daily index of all banks weighted by market value, which starts at 100."""
     return market_index(silver_prices(spark, base), silver_of(spark, base, FUNDAMENTALS.name))
@@ -62,3 +93,8 @@ def bank_index_daily(spark: SparkSession, base: str) -> DataFrame:
 def bank_month_panel(spark: SparkSession, base: str) -> DataFrame:
     """Per bank and month: prices, profile, market value, institutional holdings and analyst actions."""
     return panel(silver_prices(spark, base), *(silver_of(spark, base, e.name) for e in (BASIC_INFO, FUNDAMENTALS, HOLDERS, RATINGS)))
+
+
+def analyst_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """Per analyst firm: how banks did against the index while its latest call on them was an upgrade or a downgrade."""
+    return track_record(silver_of(spark, base, RATINGS.name), silver_prices(spark, base), silver_of(spark, base, FUNDAMENTALS.name))
