@@ -55,6 +55,17 @@ def test_similar_groups_match_brute_force(table, monkeypatch, small, pivots, blo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+def test_sketches_never_overstate_a_difference():
+    pick = np.random.default_rng(3)
+    for size in (1, 5, 40, 700):
+        for other in (size, size + size // 5):
+            one = np.unique(pick.integers(0, 2**63, size, np.uint64))
+            two = np.unique(np.concatenate([one[:size // 2], pick.integers(0, 2**63, other - size // 2, np.uint64)]))
+            least = shingle_join.least_difference(shingle_join.parities(one), shingle_join.parities(two))
+            assert least <= len(np.setxor1d(one, two)) and (size < 40 or least > size // 2)
+            assert shingle_join.least_difference(shingle_join.parities(one), shingle_join.parities(one)) == 0
+
+
 def test_similar_groups_of_an_empty_table(table):
     assert shingle_join.similar_groups(table([])).count() == 0
 

@@ -9,7 +9,9 @@ Links join texts at distance RADIUS or less (similarity 0.8 or more). The join n
 2. **Recursion.** Regions of many texts are joined again with whole texts as pivots. Distances to a pivot give links, and
    by the triangle inequality only texts whose distances to it lie within RADIUS of each other can still be linked.
    Texts near the border of a group stay in play; those that can only meet their own group leave.
-3. **Verification.** Pairs left in small regions are compared by their whole shingle sets.
+3. **Verification.** Pairs left in small regions first meet by short parity sketches, whose difference is never more than
+   that of the sets, so no link is lost. What they leave open is compared by whole shingle sets: each text with one
+   partner, then only pairs that these links have not joined yet.
 
 Equal shingle sets are joined once. Links are combined into connected components, so the members of a group that is
 already connected need no further comparison."""
@@ -32,6 +34,8 @@ RADIUS = 1 - SIMILAR / 100
 SMALL_REGION, PIVOTS, BLOCK = 256, 4, 256
 #: Cells of the table of shingle counts, by the leading bits of the hash, and its rows while it is summed.
 COUNT_BITS, COUNT_ROWS = 20, 64
+#: Partners of one text that are compared in one task.
+PARTNERS = 512
 SLICE_BYTES = 4 << 20
 
 
@@ -59,9 +63,26 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(sums, np.int64) for _, sums in rows]) if rows else np.zeros(1 << COUNT_BITS, np.int64)
 
 
+def parities(own: np.ndarray) -> bytes:
+    """A sketch of a shingle set: for each of two to four cells a shingle, whether it holds an odd number of them."""
+    cells = 1 << max(6, (2 * len(own) - 1).bit_length())
+    held = np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(held.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """A lower bound, from their sketches, of how many shingles are in only one of two sets."""
+    short, long = sorted((one, two), key=len)
+    cells, folded = 8 * len(long), int.from_bytes(long, "little")
+    while cells > 8 * len(short):
+        cells //= 2
+        folded = (folded >> cells) ^ (folded & ((1 << cells) - 1))
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """doc_id, ``n_shingles``, ``signature`` of the whole shingle set, and ``rarest``: the shingles whose regions the text
-    is copied to."""
+    """doc_id, ``n_shingles``, ``signature`` and ``sketch`` of the whole shingle set, and ``rarest``: the shingles whose
+    regions the text is copied to."""
     table = docs.sparkSession.sparkContext.broadcast(frequencies.astype(np.uint64))
     low = np.uint64((1 << 32) - 1)
 
@@ -74,9 +95,10 @@ def describe(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             rarest.append(own[np.lexsort((own, order))[:reach]].view(np.int64))
         return {"n_shingles": pa.array(map(len, sets), pa.int64()),
                 "signature": pa.array([xxhash.xxh3_128_digest(own.tobytes()) for own in sets], pa.binary()),
+                "sketch": pa.array(map(parities, sets), pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64()))}
 
-    return map_texts(docs, work, "n_shingles bigint, signature binary, rarest array<bigint>", SLICE_BYTES)
+    return map_texts(docs, work, "n_shingles bigint, signature binary, sketch binary, rarest array<bigint>", SLICE_BYTES)
 
 
 def compatible(a, b) -> F.Column:
@@ -84,6 +106,18 @@ def compatible(a, b) -> F.Column:
     return F.lit(100) * F.least(a, b) >= F.lit(SIMILAR) * F.greatest(a, b)
 
 
+def plausible(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be linked by the sketches in ``texts``. Every linked pair is among them."""
+    def run(batches):
+        for batch in batches:
+            sides = [batch.column(name).to_pylist() for name in ("sketch_a", "sketch_b", "size_a", "size_b")]
+            keep = [(100 + SIMILAR) * least_difference(one, two) <= (100 - SIMILAR) * (size + other) for one, two, size, other in zip(*sides)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda end: texts.select(F.col("doc_id").alias(end), F.col("sketch").alias(f"sketch_{end}"), F.col("n_shingles").alias(f"size_{end}"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a bigint, b bigint"), "plausible-pairs")
+
+
 class Comparison:
     """Exact distances between texts named by pairs of ids."""
 
@@ -94,7 +128,8 @@ class Comparison:
         self.sets = stored(map_texts(texts, work, "own binary"), "shingle-sets")
 
     def distances(self, pairs: DataFrame) -> DataFrame:
-        """``a``, ``b``, ``linked`` and ``distance`` of distinct pairs."""
+        """``a``, ``b``, ``linked`` and ``distance`` of distinct pairs. Texts with very many partners belong in ``b``: their
+        partners are dealt to several tasks."""
         def run(batches):
             for batch in batches:
                 linked, distance = [], []
@@ -109,9 +144,25 @@ class Comparison:
                                                  ["a", "b", "linked", "distance"])
 
         side = lambda end: self.sets.select(F.col("doc_id").alias(end), F.col("own").alias(f"own_{end}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "own_a", "own_b")
+        shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("shares"))
+        dealt = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").cast("int").alias("share"))
+        copied = side("b").join(shares, "b").select("b", "own_b", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+        both = dealt.join(side("a"), "a").join(copied, ["b", "share"]).select("a", "b", "own_a", "own_b")
         return stored(both.mapInArrow(run, "a bigint, b bigint, linked boolean, distance double"), "distances")
 
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Links among stored pairs, as far as they are needed to connect all that the pairs connect.
+
+        Each text is compared with one partner first; then only pairs whose ends are still apart are."""
+        first = stored(pairs.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("b")), "first-pairs")
+        found = self.distances(first).where("linked").select("a", "b")
+        groups = components(found)
+        side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        apart = (pairs.join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+                 .join(side("a"), "a", "left").join(side("b"), "b", "left")
+                 .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+        return found.unionAll(self.distances(stored(apart, "pairs-apart")).where("linked").select("a", "b"))
+
 
 def ordered_pairs(rows: DataFrame, one: str, two: str) -> DataFrame:
     return rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
@@ -137,11 +188,11 @@ def compare_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[at], "b": ids[group[at]]})
 
 
-def join_large_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
+def join_large_regions(regions: DataFrame, sketches: DataFrame, compare: Comparison) -> DataFrame:
     """Links within large regions (columns shingle, doc_id, n_shingles), as ``a``, ``b``.
 
-    Regions that overlap are joined as one area. First all texts of an area are compared with its pivots. Texts that this
-    leaves outside the area's largest group are then compared, block by block, with each other and with those members of
+    Regions that overlap are joined as one area. First all texts of an area are compared with its first pivot, and those not
+    linked to it with the other pivots that their sketches let them be linked to. Texts that this leaves outside the area's largest group are then compared, block by block, with each other and with those members of
     the group that the triangle inequality lets be near them."""
     leader = regions.groupBy("shingle").agg(F.min("doc_id").alias("b"))
     areas = components(regions.join(leader, "shingle").select(F.col("doc_id").alias("a"), "b"))
@@ -153,12 +204,14 @@ def join_large_regions(regions: DataFrame, compare: Comparison) -> DataFrame:
     pivots = stored(texts.withColumn("place", place).where(F.col("place") <= PIVOTS)
                     .select("area", "place", F.col("doc_id").alias("pivot"), F.col("n_shingles").alias("pivot_size")), "pivots")
     met = texts.join(pivots, "area").where((F.col("doc_id") != F.col("pivot")) & compatible("n_shingles", "pivot_size"))
-    found = compare.distances(ordered_pairs(met, "doc_id", "pivot"))
-    links = found.where("linked").select("a", "b")
+    met = met.select("place", F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+    found = compare.distances(met.where("place = 1").select("a", "b"))
+    near = found.where("linked").select("a", "b")
+    others = plausible(met.where("place > 1").join(near.select("a"), "a", "left_anti").select("a", "b"), sketches)
+    links = near.unionAll(compare.distances(others).where("linked").select("a", "b"))
     groups = components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     first = pivots.where("place = 1").select("area", F.col("pivot").alias("first"))
-    distances = found.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), "distance").unionAll(
-        found.select(F.col("b").alias("doc_id"), F.col("a").alias("first"), "distance"))
+    distances = found.select(F.col("a").alias("doc_id"), F.col("b").alias("first"), "distance")
     # A text too long or too short for the first pivot has no distance to it and may be anywhere.
     texts = stored(texts.join(groups, "doc_id", "left").join(first, "area").join(distances, ["doc_id", "first"], "left")
                    .select("area", "doc_id", F.coalesce("group", "doc_id").alias("group"), "distance"), "grouped-texts")
@@ -187,19 +240,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     described = stored(describe(docs, shingle_frequencies(docs)), "described")
     usable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    single = stored(usable.groupBy("signature").agg(F.min(F.struct("doc_id", "n_shingles", "rarest")).alias("text"))
-                    .select("signature", "text.doc_id", "text.n_shingles", "text.rarest"), "distinct-sets")
+    single = stored(usable.groupBy("signature").agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "rarest")).alias("text"))
+                    .select("signature", "text.*"), "distinct-sets")
     copies = F.count("*").over(Window.partitionBy("shingle"))
     regions = stored(single.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle")).withColumn("size", copies).where("size > 1"), "regions")
     small, large = regions.where(F.col("size") <= SMALL_REGION), regions.where(F.col("size") > SMALL_REGION)
     other = small.select("shingle", F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"))
-    pairs = stored(ordered_pairs(small.join(other, "shingle").where((F.col("doc_id") < F.col("other")) & compatible("n_shingles", "other_size")),
-                                 "doc_id", "other"), "pairs")
+    met = stored(ordered_pairs(small.join(other, "shingle").where((F.col("doc_id") < F.col("other")) & compatible("n_shingles", "other_size")),
+                               "doc_id", "other"), "pairs")
+    pairs = plausible(met, single)
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).unionAll(large.select("doc_id")).distinct()
     compare = Comparison(docs, wanted)
-    links = compare.distances(pairs).where("linked").select("a", "b")
+    links = compare.links(pairs)
     if not large.isEmpty():
-        links = links.unionAll(join_large_regions(large.drop("size"), compare))
+        links = links.unionAll(join_large_regions(large.drop("size"), single, compare))
     groups = (single.select("signature", "doc_id").join(components(links), F.col("doc_id") == F.col("node"), "left")
               .select("signature", F.coalesce("component", "doc_id").alias("group")))
     alone = F.col("doc_id").isNull() | (F.col("n_shingles") == 0)
