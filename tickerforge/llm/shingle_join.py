@@ -250,7 +250,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                                "doc_id", "other"), "pairs")
     pairs = plausible(met, single)
     wanted = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).unionAll(large.select("doc_id")).distinct()
-    compare = Comparison(docs, wanted)
+    compare = Comparison(docs, stored(wanted, "wanted-ids"))  # stored ids have a known size, so few of them move no texts
     links = compare.links(pairs)
     if not large.isEmpty():
         links = links.unionAll(join_large_regions(large.drop("size"), single, compare))
