@@ -69,6 +69,14 @@ def test_alignments(table, libraries, range_bytes):
     assert [tuple(row)[1:] for row in sorted(rows)] == expected(texts, libraries)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 6, 64 << 10])
+def test_one_space_at_the_end_is_a_token(table, libraries, range_bytes):
+    texts = ["hello ", "The cat's hat. ", "a b ", "a  ", "中 ", "hello"]
+    rows = token_alignment.align_documents(table(enumerate(texts)), BPE, PIECES, range_bytes).collect()
+    assert [tuple(row)[1:] for row in sorted(rows)] == expected(texts, libraries)
+    assert all(row.n_a for row in rows)
+
+
 def test_slices_of_a_column_give_their_own_tokens():
     own = token_alignment.TwoTokenizers(*(open(path, "rb").read() for path in (BPE, PIECES)))
     texts = pa.array(TEXTS * 3)

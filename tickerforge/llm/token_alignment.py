@@ -58,7 +58,8 @@ def byte_signs() -> dict[str, int]:
 
 def stretch_starts(text: np.ndarray) -> np.ndarray:
     """Where a space follows a word. No token of either vocabulary crosses such a place, and what stands on one side has
-    no influence on the tokens of the other."""
+    no influence on the tokens of the other. Callers leave out a space that ends a text: the piece model adds the first
+    space of a stretch itself, but none to an empty one."""
     spots = np.flatnonzero(text[1:] == 32)
     kinds = BEFORE_SPACE[text[spots]]
     unsure = spots[kinds == 2]
@@ -112,7 +113,8 @@ class TwoTokenizers:
         stops = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
         data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[stops[0]:stops[-1]]
         stops, starts = stops[1:] - stops[0], (stops[:-1] - stops[0])[stops[1:] > stops[:-1]]
-        starts = np.union1d(stretch_starts(data), starts)
+        inner = stretch_starts(data)
+        starts = np.union1d(inner[~np.isin(inner + 1, stops)], starts)
         bounds = np.append(starts, len(data)).astype(np.int64)
         stretches = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
         words, codes = stretches.dictionary.to_pylist(), stretches.indices.to_numpy()
@@ -252,7 +254,8 @@ def byte_ranges(text: bytes, size: int) -> Iterator[tuple[int, int, int, bytes]]
     The stretch reaches to the next places that no token crosses, so that its tokens are those of the whole text. Where
     there is no such place for long, a range is longer."""
     data = b" " + text
-    spots = np.concatenate([[0], stretch_starts(np.frombuffer(data, np.uint8)), [len(data)]])
+    inner = stretch_starts(np.frombuffer(data, np.uint8))
+    spots = np.concatenate([[0], inner[inner < len(data) - 1], [len(data)]])
     cuts = np.arange(size, len(data), size)
     _, kept = np.unique(np.searchsorted(spots, cuts, "right"), return_index=True)
     cuts = [0, *cuts[kept].tolist(), len(data)]
