@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -132,3 +133,24 @@ def test_two_streams_share_a_store(spark, odd):
     prices.PriceRefresh(store, stream="two")(raw, 0)
     assert len(store.versions(prices.GOLD_BY_BANK)) == 2
     assert prices.stored_gold(store).count() > before
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, odd):
+    """A base folder whose raw prices have arrived as three files."""
+    base = fresh_folder(spark, "backlog")
+    read_raw(spark, odd, PRICE_DATA.raw_table).repartition(3).write.parquet(f"{base}/{PRICE_DATA.raw_table}.parquet")
+    return base
+
+
+def batches_of(spark, monkeypatch, module, job, base):
+    """The rows of a job and how many batches its stream has taken."""
+    work = fresh_folder(spark, "batches")
+    monkeypatch.setattr(module, "fresh_folder", lambda spark, name: work)
+    rows = job(spark, base).collect()
+    return rows, sum(name.isdigit() for name in os.listdir(os.path.join(work.removeprefix("file:"), "_checkpoint", "commits")))
+
+
+def test_gold_refresh_takes_a_backlog_at_once(spark, backlog, monkeypatch):
+    rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_refresh_gold, backlog)
+    assert rows and batches == 1

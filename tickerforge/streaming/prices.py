@@ -78,8 +78,12 @@ class PriceRefresh:
 
 
 def run_refresh(spark: SparkSession, source: str, store: TableStore, checkpoint: str, with_gold: bool = True,
-                max_files_per_trigger: int = 1, interrupt_batch: int | None = None) -> None:
-    """Process every file available under ``source`` and stop (restartable from ``checkpoint``)."""
+                max_files_per_trigger: int | None = 1, interrupt_batch: int | None = None) -> None:
+    """Process every file available under ``source`` and stop (restartable from ``checkpoint``).
+
+    Each batch rewrites the stored months it has bars of.  With None all files that have arrived form one batch, so that
+    a backlog of many files rewrites them once.
+    """
     stream = read_stream(spark, source, ENVELOPE_SCHEMA, max_files_per_trigger)
     q = (stream.writeStream.foreachBatch(PriceRefresh(store, with_gold, interrupt_batch, checkpoint))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -108,7 +112,7 @@ def stream_refresh_gold(spark: SparkSession, base: str) -> DataFrame:
     """Silver prices and the per-bank monthly summary kept current from the raw price stream."""
     work = fresh_folder(spark, "stream-gold")
     store = TableStore(spark, work)
-    run_refresh(spark, table_path(base, PRICE_DATA.raw_table), store, f"{work}/_checkpoint")
+    run_refresh(spark, table_path(base, PRICE_DATA.raw_table), store, f"{work}/_checkpoint", max_files_per_trigger=None)
     return stored_gold(store)
 
 
