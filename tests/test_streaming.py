@@ -154,3 +154,8 @@ def batches_of(spark, monkeypatch, module, job, base):
 def test_gold_refresh_takes_a_backlog_at_once(spark, backlog, monkeypatch):
     rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_refresh_gold, backlog)
     assert rows and batches == 1
+
+
+def test_silver_refresh_takes_a_backlog_at_once(spark, backlog, monkeypatch):
+    rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_silver_price_data, backlog)
+    assert rows and batches == 1

@@ -104,7 +104,8 @@ def stream_silver_price_data(spark: SparkSession, base: str) -> DataFrame:
     """Silver prices maintained from the raw price stream; drained, it equals the batch silver table."""
     work = fresh_folder(spark, "stream-silver")
     store = TableStore(spark, work)
-    run_refresh(spark, table_path(base, PRICE_DATA.raw_table), store, f"{work}/_checkpoint", with_gold=False)
+    run_refresh(spark, table_path(base, PRICE_DATA.raw_table), store, f"{work}/_checkpoint", with_gold=False,
+                max_files_per_trigger=None)
     return stored_silver(store)
 
 
