@@ -86,3 +86,14 @@ def test_quarantined_rows_leave_room_for_older_ones(spark, tmp_path):
         ("r1", "open_price", "missing"), ("r1", "close_price", "invalid"), ("r2", "date", "invalid"), ("r5", "date", "invalid"),
         ("r5", "volume", "invalid"), *[("r3", c, "missing") for c in PRICE_DATA.not_null]], key=str)
     assert {r.table_name for r in found.collect()} == {"price_data"}
+
+
+def test_quarantine_parses_each_envelope_once(spark, tmp_path, monkeypatch):
+    """Rows that pass are read from a stored table, not parsed again for every checked value."""
+    for entity in ENTITIES.values():
+        spark.createDataFrame([("r", "no json", at(0), None)], ENVELOPE_SCHEMA).write.parquet(table_path(str(tmp_path), entity.raw_table))
+    given = {}
+    monkeypatch.setattr(quarantine, "refresh_from_raw", lambda spark, passing, store, **options: given.update(passing))
+    quarantine.quarantine_raw_rows(spark, str(tmp_path))
+    assert given.keys() == ENTITIES.keys()
+    assert not any("from_json" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in given.values())

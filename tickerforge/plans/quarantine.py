@@ -10,31 +10,33 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerforge.functions.dates import is_valid_day
-from tickerforge.functions.json_fields import parse_object, parse_texts, single_object, typed_field
+from tickerforge.functions.json_fields import parse_schema, parse_texts, single_object, typed_field
 from tickerforge.plans.pipeline import refresh_from_raw
 from tickerforge.sources.store import TableStore, fresh_folder
 from tickerforge.sources.tables import read_raw
 from tickerforge.specs import ENTITIES, Entity
 
 
-def problems(entity: Entity) -> Column:
-    """The checked columns that fail in an envelope, each with its reason: missing or invalid."""
+def with_problems(raw: DataFrame, entity: Entity) -> DataFrame:
+    """``raw`` and a column ``problems``: the checked columns that fail in an envelope, each with its reason, missing or
+    invalid."""
     fields = [f for f in entity.bronze if f.name in entity.not_null]
     text = F.col("_airbyte_data")
-    typed = parse_object(text, fields)
-    given = single_object(parse_texts(text, T.StructType([T.StructField(f.key, T.StringType()) for f in fields])))
+    texts = T.StructType([T.StructField(f.key, T.StringType()) for f in fields])
+    parsed = raw.select("*", parse_texts(text, parse_schema(fields)).alias("__typed"), parse_texts(text, texts).alias("__given"))
+    parsed = parsed.select(*raw.columns, *[single_object(F.col(c)).alias(c) for c in ("__typed", "__given")])
     found = []
     for f in fields:
-        value = typed_field(typed, f, fill=False)
+        value = typed_field(F.col("__typed"), f, fill=False)
         bad = ~is_valid_day(value) if f.name == "date" else value.isNull()
-        reason = F.when(given.getField(f.key).isNull(), "missing").when(bad, "invalid")
+        reason = F.when(F.col("__given").getField(f.key).isNull(), "missing").when(bad, "invalid")
         found.append(F.when(reason.isNotNull(), F.struct(F.lit(f.name).alias("column_name"), reason.alias("reason"))))
-    return F.array_compact(F.array(*found))
+    return parsed.select(*raw.columns, F.array_compact(F.array(*found)).alias("problems"))
 
 
 def quarantine_raw_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +44,8 @@ def quarantine_raw_rows(spark: SparkSession, base: str) -> DataFrame:
     store = TableStore(spark, fresh_folder(spark, "warehouse"))
     passing, failed = {}, []
     for name, entity in ENTITIES.items():
-        checked = read_raw(spark, base, entity.raw_table).withColumn("problems", problems(entity))
+        # Stored, since a filter on the problems would parse the text again for every value that it looks at.
+        checked = store.write(f"checked_{entity.raw_table}", with_problems(read_raw(spark, base, entity.raw_table), entity))
         failing = store.write(f"quarantine_{entity.raw_table}", checked.where(F.size("problems") > 0))
         passing[name] = checked.where(F.size("problems") == 0).drop("problems")
         failed.append(failing.select(F.lit(name).alias("table_name"), "_airbyte_raw_id", F.explode("problems").alias("p"))
