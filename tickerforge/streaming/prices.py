@@ -120,10 +120,11 @@ def stream_refresh_gold(spark: SparkSession, base: str) -> DataFrame:
 def restart_drill(spark: SparkSession, base: str, parts: int = 4) -> TableStore:
     """Run the streaming refresh with two stops and restarts from its checkpoint; return its store.
 
-    The raw price table is replayed as ``parts`` files in stored order.  The
-    query drains the first half and stops; it is restarted after more files
-    arrive and stopped inside its next batch (after silver, before gold);
-    the final restart replays that batch and drains the rest.
+    The raw price table is replayed as ``parts`` slices in stored order.  The
+    query drains the first half and stops; it is restarted after one more
+    slice arrives and stopped inside its next batch (after silver, before
+    gold); the final restart replays that batch and drains the rest.  What has
+    arrived at a restart is one batch, however many files it has.
     """
     work = fresh_folder(spark, "stream-restart")
     store = TableStore(spark, work)
@@ -133,16 +134,17 @@ def restart_drill(spark: SparkSession, base: str, parts: int = 4) -> TableStore:
     half = max(1, parts // 2)
     for i in range(half):
         write_slice(slices[i], feed, i)
-    run_refresh(spark, slices_glob(feed), store, checkpoint)
-    for i in range(half, parts):
+    run_refresh(spark, slices_glob(feed), store, checkpoint, max_files_per_trigger=None)
+    for i in range(half, min(half + 1, parts)):
         write_slice(slices[i], feed, i)
-    next_batch = (store.current(SILVER_STATE) or 0) + 1
     try:
-        run_refresh(spark, slices_glob(feed), store, checkpoint, interrupt_batch=next_batch)
+        run_refresh(spark, slices_glob(feed), store, checkpoint, max_files_per_trigger=None, interrupt_batch=1)
     except Exception as err:
         if "recovery drill" not in str(err):
             raise
-    run_refresh(spark, slices_glob(feed), store, checkpoint)
+    for i in range(half + 1, parts):
+        write_slice(slices[i], feed, i)
+    run_refresh(spark, slices_glob(feed), store, checkpoint, max_files_per_trigger=None)
     return store
 
 
