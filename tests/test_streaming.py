@@ -180,3 +180,10 @@ def test_hourly_volume_takes_a_backlog_at_once(spark, backlog, monkeypatch):
 def test_restart_drill_of_silver_has_three_batches_whatever_the_files(spark, backlog, monkeypatch):
     rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_restart_recovery_silver, backlog)
     assert rows and batches == 3
+
+
+def test_captures_of_many_files_are_loaded_at_once(spark, odd, monkeypatch):
+    base = fresh_folder(spark, "backlog")
+    read_payloads(spark, odd).repartition(3).write.parquet(f"{base}/provider_payloads.parquet")
+    rows, batches = batches_of(spark, monkeypatch, payloads, payloads.payload_stream_ingest, base)
+    assert rows and batches == 1

@@ -67,9 +67,10 @@ class PayloadIngest:
 
 
 def ingest_payloads(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                    max_files_per_trigger: int = 1, finished: bool = False) -> dict[str, DataFrame]:
+                    max_files_per_trigger: int | None = 1, finished: bool = False) -> dict[str, DataFrame]:
     """Drain the capture stream into the landing tables.  With ``finished`` no more captures will come, and the runs
-    left pending are loaded as well."""
+    left pending are loaded as well.  Each batch that completes runs rewrites the landing tables; with
+    ``max_files_per_trigger`` None all files that have arrived form one batch."""
     create_landing(spark, store)
     handler = PayloadIngest(spark, store, checkpoint)
     stream = read_stream(spark, source, PAYLOAD_SCHEMA, max_files_per_trigger)
@@ -87,5 +88,5 @@ def payload_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     work = fresh_folder(spark, "stream-payloads")
     store = TableStore(spark, work)
     tables = ingest_payloads(spark, table_path(base, "provider_payloads"), store, f"{work}/_checkpoint",
-                             finished=True)
+                             max_files_per_trigger=None, finished=True)
     return landing_columns(PRICE_DATA, tables[PRICE_DATA.name])
