@@ -177,6 +177,11 @@ def test_hourly_volume_takes_a_backlog_at_once(spark, backlog, monkeypatch):
     assert rows and batches == 2
 
 
+def test_restart_drill_has_three_batches_whatever_the_files(spark, backlog, monkeypatch):
+    rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_restart_recovery, backlog)
+    assert rows and batches == 3
+
+
 def test_restart_drill_of_silver_has_three_batches_whatever_the_files(spark, backlog, monkeypatch):
     rows, batches = batches_of(spark, monkeypatch, prices, prices.stream_restart_recovery_silver, backlog)
     assert rows and batches == 3
