@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tickerforge.llm import repeats, shingle_join, vector_links
+from tickerforge.llm import components as graph, repeats, shingle_join, vector_links
 from tickerforge.llm.components import components
 
 
@@ -123,3 +123,18 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
     assert found == {**{i: 0 for i in range(201)}, 500: 500, 501: 500}
+
+
+def test_components_of_few_edges_take_no_rounds(spark, monkeypatch):
+    written = []
+    keep = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: written.append(name) or keep(df, name))
+    found = {r.node: r.component for r in components(spark.createDataFrame([(i + 1, i) for i in range(100)], "a int, b int")).collect()}
+    assert found == dict.fromkeys(range(101), 0) and written == ["edges", "hooks"]
+
+
+def test_components_of_more_edges_than_one_task_joins(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FEW_EDGES", 20)
+    edges = [(i, i + 1) for i in range(200)] + [(i, 300) for i in range(301, 350)] + [(None, 3), (9, 9)]
+    found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
+    assert found == {**dict.fromkeys(range(201), 0), **dict.fromkeys(range(300, 350), 300)}
