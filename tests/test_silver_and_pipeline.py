@@ -7,10 +7,10 @@ from tests.helpers import assert_same_rows
 from tests.payloads import at, bar, capture, frame, info
 from tickerforge.plans import gold, months, pipeline
 from tickerforge.plans.checks import NOT_NULL_CHECKS, UNIQUE_CHECKS
-from tickerforge.plans.silver import build_silver, store_silver
+from tickerforge.plans.silver import build_silver, store_silver, typed_bronze
 from tickerforge.sources.store import TableStore, fresh_folder
 from tickerforge.sources.tables import ENVELOPE_SCHEMA, read_raw
-from tickerforge.specs import BASIC_INFO, PRICE_DATA
+from tickerforge.specs import BASIC_INFO, HOLDERS, PRICE_DATA, RATINGS
 
 T = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -88,3 +88,10 @@ def test_schema_sync_follows_the_changed_model(spark, sf):
                      for raw in pipeline.split_by_extraction(read_raw(spark, sf, BASIC_INFO.raw_table)))
     assert_same_rows(df.where(F.col("profile_as_of").isNull()).select("symbol").collect(), first.subtract(second).collect())
     assert df.select("symbol").distinct().count() == df.count()
+
+
+def test_year_filter_does_not_parse_the_text_again(spark):
+    raw = spark.createDataFrame(spark.sparkContext.parallelize([]), ENVELOPE_SCHEMA)
+    for entity in (PRICE_DATA, HOLDERS, RATINGS):
+        plan = typed_bronze(raw, entity)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,11 @@ def test_captures_of_many_files_are_loaded_at_once(spark, odd, monkeypatch):
     read_payloads(spark, odd).repartition(3).write.parquet(f"{base}/provider_payloads.parquet")
     rows, batches = batches_of(spark, monkeypatch, payloads, payloads.payload_stream_ingest, base)
     assert rows and batches == 1
+
+
+def test_slice_of_one_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    paths = [write_slice(part, str(tmp_path), i) for i, part in enumerate(slice_in_order(rows, 2))]
+    ids = [{r.id for r in spark.read.parquet(path).collect()} for path in paths]
+    assert ids[0] | ids[1] == set(range(200_000)) and max(ids[0]) < min(ids[1])
+    assert all(len(list(Path(path).glob("*.parquet"))) > 1 for path in paths)

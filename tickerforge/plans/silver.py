@@ -34,8 +34,10 @@ def typed_bronze(raw: DataFrame, entity: Entity, years: Sequence[int] = SILVER_Y
     df = bronze(raw, entity, keep_envelope=True, fill_defaults=fill_defaults)
     df = df.select(*entity.bronze_columns, *ORDER)
     if entity.dated:
-        date = F.col("date")
-        df = df.withColumn("date", F.try_to_date(date, "yyyy-MM-dd") if dates_checked else strict_date(date, entity.name))
+        date = F.col("date_text")
+        day = F.try_to_date(date, "yyyy-MM-dd") if dates_checked else strict_date(date, entity.name)
+        # Spark moves filters down to the JSON text and parses it there for every mention of the date, but not past an explode.
+        df = df.withColumnRenamed("date", "date_text").withColumn("date", F.explode(F.array(day))).select(*df.columns)
         df = df.where(in_years(F.col("date"), years))
     return df
 

@@ -15,7 +15,10 @@ _SEQ = "__replay_seq"
 
 
 def slice_in_order(df: DataFrame, parts: int) -> list[DataFrame]:
-    """``parts`` contiguous slices of ``df`` in its stored order (partition, then row)."""
+    """``parts`` contiguous slices of ``df`` in its stored order (partition, then row).
+
+    A slice lies in few partitions of ``df``; its rows are dealt out anew, so that all tasks share in writing and reading it.
+    """
     seq = df.withColumn(_SEQ, F.monotonically_increasing_id())
     bounds = seq.approxQuantile(_SEQ, [i / parts for i in range(1, parts)], 0.001)
     edges = [None, *bounds, None]
@@ -26,7 +29,7 @@ def slice_in_order(df: DataFrame, parts: int) -> list[DataFrame]:
             cond = cond & (F.col(_SEQ) > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col(_SEQ) <= F.lit(hi))
-        out.append(seq.where(cond).drop(_SEQ))
+        out.append(seq.where(cond).repartition(_SEQ).drop(_SEQ))
     return out
 
 
