@@ -25,9 +25,9 @@ from tickerforge.llm.word_ids import WordBook, distinct, lay_out
 #: How texts are cut into pre-tokens before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered pre-tokens of one worker, and ids of one query (bytes at first, when encoding).
-WORDS_KEPT, IDS_PER_QUERY = 400_000, 500_000
-#: Text encoded at a time: larger slices repeat fewer words.
-SLICE_BYTES = 8 << 20
+WORDS_KEPT, IDS_PER_QUERY = 100_000, 500_000
+#: Text encoded at a time: larger slices repeat fewer words, but a worker keeps the memory that they took.
+SLICE_BYTES = 2 << 20
 #: A longer pre-token (in bytes) is merged with a heap: the recursive query rewrites the whole word at each merge.
 LONG_WORD = 400
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickerforge.llm.components import components, lowest_linked
 from tickerforge.llm.shingles import shingle_hashes, shingle_sets
-from tickerforge.llm.texts import map_texts, read_documents, slices, stored
+from tickerforge.llm.texts import SLICE_BYTES, map_texts, read_documents, slices, stored
 
 #: Least similarity of linked texts, in hundredths, and the greatest distance that follows.
 SIMILAR = 80
@@ -36,7 +36,6 @@ SMALL_REGION, PIVOTS, BLOCK = 256, 4, 256
 COUNT_BITS, COUNT_ROWS = 20, 64
 #: Partners of one text that are compared in one task.
 PARTNERS = 512
-SLICE_BYTES = 4 << 20
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:

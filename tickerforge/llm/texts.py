@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickerforge.sources.store import fresh_folder
 
 #: Text that a task turns into Python or numpy objects at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -22,8 +23,8 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a slice holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
-        sizes = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-        ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
+        sizes = pc.binary_length(batch.column("text")).fill_null(0)
+        ends = np.concatenate([[0], np.cumsum(sizes.to_numpy(), dtype=np.int64)])
         start = 0
         while start < len(batch):
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
@@ -38,6 +39,7 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]],
         for part in slices(batches, size):
             made = work(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *made.values()], ["doc_id", *made])
+        pa.default_memory_pool().release_unused()  # Spark keeps the worker for later tasks
 
     rows = docs.select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {schema}")
