@@ -42,6 +42,24 @@ class SeverityModel:
         return above.sum(1), above[:, 0]
 
 
+@dataclass(frozen=True)
+class HeldFeatures:
+    """The densities above 0 of some texts, as a matrix of ``shape`` texts and features. Most texts hold few features."""
+
+    shape: tuple[int, int]
+    texts: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    def by_text(self, weights: np.ndarray) -> np.ndarray:
+        """Each text's densities times the features' weights, added up."""
+        return np.bincount(self.texts, self.values * weights[self.features], self.shape[0])
+
+    def by_feature(self, weights: np.ndarray) -> np.ndarray:
+        """Each feature's densities times the texts' weights, added up."""
+        return np.bincount(self.features, self.values * weights[self.texts], self.shape[1])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -102,37 +120,45 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, feat
 
     def work(texts):
         counts, words = feature_counts(texts, names)
-        return {"counts": pa.array(list(counts), pa.list_(pa.float32())), "words": pa.array(words, pa.int64())}
+        values = densities(counts, words)
+        held = np.nonzero(values)
+        ends = pa.array(np.searchsorted(held[0], np.arange(len(values) + 1)), pa.int32())
+        return {"features": pa.ListArray.from_arrays(ends, pa.array(held[1], pa.int32())),
+                "values": pa.ListArray.from_arrays(ends, pa.array(values[held], pa.float64())),
+                "density": pa.array(counts.sum(1) / words.clip(1), pa.float64())}
 
     marked = labelled.select(F.struct("doc_id", "toxic").alias("doc_id"), "text")
-    rows = map_texts(marked, work, "counts array<float>, words bigint").select("doc_id.toxic", "counts", "words").toPandas()
+    rows = (map_texts(marked, work, "features array<int>, values array<double>, density double")
+            .select("doc_id.toxic", "features", "values", "density").toArrow())
     labelled.unpersist()
     if not names:
         return SeverityModel((), np.zeros(0), np.full(SEVERE_GRADES, 30.0))
-    x, toxic = np.stack(rows["counts"]), rows["toxic"].to_numpy() > 0
-    density = x.sum(1) / rows["words"].to_numpy().clip(1)
+    toxic, density = rows["toxic"].to_numpy() > 0, rows["density"].to_numpy()
     cuts = np.quantile(density[toxic], np.arange(1, SEVERE_GRADES) / SEVERE_GRADES)
     grades = np.where(toxic, 1 + np.searchsorted(cuts, density, "right"), 0)
-    return SeverityModel(names, *fit_cumulative(densities(x, rows["words"].to_numpy()), grades, SEVERE_GRADES + 1))
+    texts = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["features"]).to_numpy())
+    held = HeldFeatures((len(rows), len(names) + 1), texts, *(pc.list_flatten(rows[name]).to_numpy() for name in ("features", "values")))
+    return SeverityModel(names, *fit_cumulative(held, grades, SEVERE_GRADES + 1))
 
 
-def fit_cumulative(x: np.ndarray, grades: np.ndarray, levels: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative(x: HeldFeatures, grades: np.ndarray, levels: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of least penalised log loss, by gradient steps with momentum and scaling (Adam).
     A telling feature never lowers the
     grade, so weights stay at 0 or above. The first threshold is free; the gaps above it are exponentials, hence positive."""
-    size = x.shape[1]
+    rows, size = x.shape
     values, mean, spread = np.concatenate([np.zeros(size), [1.0], np.zeros(levels - 2)]), 0.0, 0.0
     for step in range(1, steps + 1):
         gaps = np.exp(values[size + 1:])
         thresholds = values[size] + np.concatenate([[0], np.cumsum(gaps)])
-        below = sigmoid(np.concatenate([thresholds, [np.inf]])[grades] - x @ values[:size])
+        severity = x.by_text(values[:size])
+        below = sigmoid(np.concatenate([thresholds, [np.inf]])[grades] - severity)
         below[grades == levels - 1] = 1
-        under = sigmoid(np.concatenate([[-np.inf], thresholds])[grades] - x @ values[:size])
+        under = sigmoid(np.concatenate([[-np.inf], thresholds])[grades] - severity)
         under[grades == 0] = 0
         chance = np.maximum(below - under, 1e-9)
         up, down = below * (1 - below) / chance, under * (1 - under) / chance
-        by_threshold = np.array([-up[grades == k].sum() + down[grades == k + 1].sum() for k in range(levels - 1)]) / len(x)
-        slope = np.concatenate([x.T @ (up - down) / len(x) + 1e-3 * values[:size], [by_threshold.sum()],
+        by_threshold = np.array([-up[grades == k].sum() + down[grades == k + 1].sum() for k in range(levels - 1)]) / rows
+        slope = np.concatenate([x.by_feature(up - down) / rows + 1e-3 * values[:size], [by_threshold.sum()],
                                 gaps * by_threshold[::-1].cumsum()[::-1][1:]])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         values -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
