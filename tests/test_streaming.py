@@ -11,7 +11,7 @@ from tickerforge.plans.silver import build_silver
 from tickerforge.sources.replay import slice_in_order, slices_glob, write_slice
 from tickerforge.sources.store import TableStore, fresh_folder
 from tickerforge.plans.landing import load_runs
-from tickerforge.sources.tables import ENVELOPE_COLUMNS, PAYLOAD_SCHEMA, read_payloads, read_raw
+from tickerforge.sources.tables import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, PAYLOAD_SCHEMA, read_payloads, read_raw
 from tickerforge.specs import ENTITIES, PRICE_DATA
 from tickerforge.streaming import envelopes, payloads, prices
 
@@ -59,6 +59,33 @@ def test_replayed_batch_changes_nothing(spark, odd):
     assert sorted(tuple(r) for r in prices.stored_gold(store).collect()) == first
 
 
+def test_replay_after_stored_silver_reads_no_envelope(spark, odd, monkeypatch):
+    """The batch stopped between silver and gold; its replay makes the same gold from the silver that is stored."""
+    raw = read_raw(spark, odd, PRICE_DATA.raw_table)
+    read, keep = [], prices.typed_bronze
+    monkeypatch.setattr(prices, "typed_bronze", lambda *args: read.append(args) or keep(*args))
+    store = TableStore(spark, fresh_folder(spark, "replay"))
+    handler = prices.PriceRefresh(store, interrupt_batch=0)
+    with pytest.raises(prices.RefreshInterrupted):
+        handler(raw, 0)
+    assert len(read) == 1 and not store.exists(prices.GOLD_BY_BANK)
+    handler(raw, 0)
+    assert len(read) == 1 and len(store.versions(prices.SILVER_STATE)) == 1
+    assert_same_rows(prices.stored_gold(store).collect(), summarize_by_bank(build_silver(raw, PRICE_DATA)).collect(), abs_tol=0.010001)
+
+
+def test_replay_of_a_batch_without_usable_rows(spark):
+    """Envelopes made up for the test: a null text fails the batch each time, and a bar of another year stores nothing."""
+    store = TableStore(spark, fresh_folder(spark, "replay"))
+    handler = prices.PriceRefresh(store)
+    envelope = lambda text: spark.createDataFrame([("a", text, dt.datetime(2024, 1, 2), None)], ENVELOPE_SCHEMA)
+    for _ in range(2):
+        with pytest.raises(Exception, match="invalid price_data date"):
+            handler(envelope(None), 0)
+        handler(envelope('{"symbol": "A", "date": "2020-01-02"}'), 1)
+    assert not store.exists(prices.SILVER_STATE) and not store.exists(prices.GOLD_BY_BANK)
+
+
 def test_dedup_drops_repeats_across_batches(spark, odd):
     raw = read_raw(spark, odd, PRICE_DATA.raw_table)
     repeated = raw.unionByName(raw.limit(500))

@@ -163,6 +163,12 @@ class TableStore:
                     found[leaf.removeprefix(f"{_MONTH}=")] = st.getPath().toString()
         return found
 
+    def replayed_months(self, name: str, mark: str) -> list[dt.date]:
+        """The months that a micro-batch has written before; none when it has not written this table."""
+        path = self._replayed(name, mark)
+        leaves = [st.getPath().getName() for st in self._fs.listStatus(self._Path(path))] if path else []
+        return [dt.date.fromisoformat(leaf.removeprefix(f"{_MONTH}=")) for leaf in leaves if leaf.startswith(f"{_MONTH}=")]
+
     def read_months(self, name: str, months: Collection[dt.date] | None = None, default: DataFrame | None = None
                     ) -> DataFrame | None:
         """The stored rows of the given months (by default of all); ``default`` when there are none."""

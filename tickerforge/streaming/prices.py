@@ -15,13 +15,16 @@ are.
 
 Every write of silver state and gold carries the mark of its micro-batch.  A
 batch replayed after a crash finds what it has written in place and writes the
-rest; merging the same envelopes twice would change nothing either.
+rest, without reading its envelopes again once their silver is stored; merging
+the same envelopes twice would change nothing either.
 Streaming aggregates are not used for gold: a revised price would be counted
 twice and a watermark would drop late revisions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,20 +62,26 @@ class PriceRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store, mark = self.store, batch_mark(self.stream, batch_id)
+        # A replayed batch that has stored its silver goes on with gold and does not read its envelopes again.
+        months = store.replayed_months(SILVER_STATE, mark) or self.merge_silver(batch, mark)
+        if self.interrupt_batch == batch_id:
+            self.interrupt_batch = None
+            raise RefreshInterrupted(f"recovery drill: stopped inside batch {batch_id}")
+        if months and self.with_gold:
+            silver = store.read_months(SILVER_STATE, months)
+            store.write_months(GOLD_BY_BANK, summarize_by_bank(silver), F.col("month"), mark)
+
+    def merge_silver(self, batch: DataFrame, mark: str) -> list[dt.date]:
+        """Merge a batch into the stored silver months it has bars of; returns these months."""
         latest = finish_silver(latest_per_key(typed_bronze(batch, PRICE_DATA), KEY, ORDER), PRICE_DATA,
                                keep_order=True).persist()
         month = month_start(F.col("date"))
         try:
             months = [r[0] for r in latest.select(month).distinct().collect()]  # bounded by the calendar
             if months:
-                state = merge_latest(store.read_months(SILVER_STATE, months), latest, KEY, ORDER)
-                store.write_months(SILVER_STATE, state, month, mark)
-            if self.interrupt_batch == batch_id:
-                self.interrupt_batch = None
-                raise RefreshInterrupted(f"recovery drill: stopped inside batch {batch_id}")
-            if months and self.with_gold:
-                silver = store.read_months(SILVER_STATE, months)
-                store.write_months(GOLD_BY_BANK, summarize_by_bank(silver), F.col("month"), mark)
+                state = merge_latest(self.store.read_months(SILVER_STATE, months), latest, KEY, ORDER)
+                self.store.write_months(SILVER_STATE, state, month, mark)
+            return months
         finally:
             latest.unpersist()
 
