@@ -97,3 +97,18 @@ def test_quarantine_parses_each_envelope_once(spark, tmp_path, monkeypatch):
     quarantine.quarantine_raw_rows(spark, str(tmp_path))
     assert given.keys() == ENTITIES.keys()
     assert not any("from_json" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in given.values())
+
+
+def test_only_envelopes_with_an_unclear_float_are_parsed_as_text_again(spark):
+    """The texts are made up for the test; each is given with the problems of its four prices."""
+    price = {"symbol": "A", "date": "2024-01-02", "open": 1.0, "high": 1, "low": -0.5, "close": 1e3, "volume": 5}
+    text, opened = json.dumps(price), lambda value: json.dumps(price).replace('"open": 1.0', f'"open": {value}')
+    problems = {text: [], opened("null"): ["missing"], opened('"1"'): ["invalid"], opened("true"): ["invalid"], opened('{"a": 1}'): ["invalid"],
+                opened("[1]"): ["invalid"], opened('1, "open": null'): ["missing"], opened('null, "open": 1'): [], text + " x": ["missing"] * 4,
+                text[:-1]: ["missing"] * 4, "[]": ["missing"] * 4, "": ["missing"] * 4, None: ["missing"] * 4}
+    raw = spark.createDataFrame([("r", given, at(0), None) for given in problems for _ in range(2)], ENVELOPE_SCHEMA)
+    found = quarantine.with_problems(raw, PRICE_DATA)
+    rows = [(r._airbyte_data, [p.reason for p in r.problems if p.column_name.endswith("_price")]) for r in found.collect()]
+    assert len(rows) == 2 * len(problems) and all(problems[given] == reasons for given, reasons in rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2 and plan.count("THEN from_json") == 1

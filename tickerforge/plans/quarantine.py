@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +26,23 @@ def with_problems(raw: DataFrame, entity: Entity) -> DataFrame:
     """``raw`` and a column ``problems``: the checked columns that fail in an envelope, each with its reason, missing or
     invalid."""
     fields = [f for f in entity.bronze if f.name in entity.not_null]
-    text = F.col("_airbyte_data")
-    texts = T.StructType([T.StructField(f.key, T.StringType()) for f in fields])
-    parsed = raw.select("*", parse_texts(text, parse_schema(fields)).alias("__typed"), parse_texts(text, texts).alias("__given"))
-    parsed = parsed.select(*raw.columns, *[single_object(F.col(c)).alias(c) for c in ("__typed", "__given")])
+    text, typed = F.col("_airbyte_data"), F.col("__typed")
+    parsed = raw.select("*", parse_texts(text, parse_schema(fields)).alias("__typed")).select(*raw.columns, single_object(typed).alias("__typed"))
+    # Text and integers are parsed as text and show whether they are there. A float is NULL both when it is missing and when it
+    # can't be read, so only an envelope with such a NULL is parsed again, with floats as text.
+    floats = [f for f in fields if f.kind == "float"]
+    if floats:
+        texts = T.StructType([T.StructField(f.key, T.StringType()) for f in floats])
+        unclear = reduce(Column.__or__, [typed.getField(f.key).isNull() for f in floats])
+        parsed = parsed.withColumn("__given", F.when(unclear, parse_texts(text, texts))).withColumn("__given", single_object(F.col("__given")))
     found = []
     for f in fields:
-        value = typed_field(F.col("__typed"), f, fill=False)
+        value = typed_field(typed, f, fill=False)
         bad = ~is_valid_day(value) if f.name == "date" else value.isNull()
-        reason = F.when(F.col("__given").getField(f.key).isNull(), "missing").when(bad, "invalid")
+        missing = typed.getField(f.key).isNull()
+        if f in floats:
+            missing = missing & F.col("__given").getField(f.key).isNull()
+        reason = F.when(missing, "missing").when(bad, "invalid")
         found.append(F.when(reason.isNotNull(), F.struct(F.lit(f.name).alias("column_name"), reason.alias("reason"))))
     return parsed.select(*raw.columns, F.array_compact(F.array(*found)).alias("problems"))
 
