@@ -112,3 +112,14 @@ def test_only_envelopes_with_an_unclear_float_are_parsed_as_text_again(spark):
     assert len(rows) == 2 * len(problems) and all(problems[given] == reasons for given, reasons in rows)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 2 and plan.count("THEN from_json") == 1
+
+
+def test_stored_parts_without_failing_rows_are_skipped(spark, tmp_path, monkeypatch):
+    for entity in ENTITIES.values():
+        spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(table_path(str(tmp_path), entity.raw_table))
+    written, keep = {}, TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df, *rest: written.update({name: df}) or keep(self, name, df, *rest))
+    monkeypatch.setattr(quarantine, "refresh_from_raw", lambda *args, **options: None)
+    quarantine.quarantine_raw_rows(spark, str(tmp_path))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for name, df in written.items() if name.startswith("quarantine_")]
+    assert len(plans) == len(ENTITIES) and all("EqualTo(fails,true)" in plan for plan in plans)

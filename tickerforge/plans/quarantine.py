@@ -53,9 +53,11 @@ def quarantine_raw_rows(spark: SparkSession, base: str) -> DataFrame:
     passing, failed = {}, []
     for name, entity in ENTITIES.items():
         # Stored, since a filter on the problems would parse the text again for every value that it looks at.
-        checked = store.write(f"checked_{entity.raw_table}", with_problems(read_raw(spark, base, entity.raw_table), entity))
-        failing = store.write(f"quarantine_{entity.raw_table}", checked.where(F.size("problems") > 0))
-        passing[name] = checked.where(F.size("problems") == 0).drop("problems")
+        # Parquet keeps the range of a plain column, not of an array, so parts of the table without failing rows are read once.
+        checked = store.write(f"checked_{entity.raw_table}", with_problems(read_raw(spark, base, entity.raw_table), entity)
+                              .withColumn("fails", F.size("problems") > 0))
+        failing = store.write(f"quarantine_{entity.raw_table}", checked.where("fails").drop("fails"))
+        passing[name] = checked.where("NOT fails").drop("problems", "fails")
         failed.append(failing.select(F.lit(name).alias("table_name"), "_airbyte_raw_id", F.explode("problems").alias("p"))
                       .select("table_name", "_airbyte_raw_id", "p.column_name", "p.reason"))
     refresh_from_raw(spark, passing, store, dates_checked=True)
