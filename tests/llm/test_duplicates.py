@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickerforge.llm import components as graph, repeats, shingle_join, vector_links
@@ -114,6 +115,17 @@ def test_vector_links_inside_a_large_group_of_near_copies(spark):
     assert sum(found.values()) >= 0.9 * true.sum()
 
 
+def test_pivots_are_compared_for_near_vectors_only(monkeypatch):
+    vectors = np.eye(20)
+    vectors[7] = vectors[3] + vectors[19] * 0.1
+    size, given, keep = len(vectors), [], vector_links.shared_pivots
+    monkeypatch.setattr(vector_links, "shared_pivots", lambda left, right, *rest: given.append((len(left), len(right))) or keep(left, right, *rest))
+    columns = {"pivot": [0] * size, "part": [0] * size, "other": [0] * size, "own": [0] * size, "id": list(range(size)), "copies": [1] * size, "pivots": [[0, 1, 2]] * size}
+    assert vector_links.join_parts(pa.table(columns | {"vector": vectors.tolist()}), 3).to_pydict() == {"id": [3, 7], "links": [1, 1], "first": [3, 3]}
+    assert vector_links.join_parts(pa.table(columns | {"vector": np.eye(20).tolist()}), 3).num_rows == 0
+    assert given == [(2, 2)]
+
+
 def test_the_only_two_vectors_link(spark):
     rows = vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id bigint, embedding array<double>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(1, 1, 1, True), (2, 1, 1, False)}

Vector links: compare pivots only for vectors with a near one (op4_vector_links)

Symptom: Finding near-duplicate vectors took more CPU in Python than its comparisons need.
Evidence: A profile of one in four inverted lists over 51,282 vectors shows 6.5 CPU seconds. Most went into comparing pivots and looking for groups among all pairs of a list, though few pairs are near. Reading vectors through Python lists took 77 of 125 microseconds a vector when they were described.
Fix: The cosine comes first, and pivots are compared for the vectors that are left. Arrow hands the numbers over without Python lists.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 288 -> 227 s, shuffle 0.36 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3331 -> 1450 s, shuffle 3.40 -> 3.14 GB, spill 22.47 -> 23.01 GB, read 2.20 -> 2.02 GB, longest task 87 -> 34 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -52,7 +52,7 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             near = []
             for vector in batch.column("vector"):
-                x = np.array(vector.as_py())
+                x = vector.values.to_numpy()
                 size = pivots.shape[1]
                 near.append(np.argsort(-(pivots @ (x / np.linalg.norm(x))), kind="stable")[:DESCRIBED_BY] if len(x) == size
                             else np.full(SHARED, -len(x)) - np.arange(SHARED) * (1 << 20))
@@ -84,12 +84,14 @@ def join_parts(table: pa.Table, least: int) -> pa.Table:
     ids, copies, pivots = np.array(table["id"]), np.array(table["copies"]), matrix(table["pivots"], np.int64)
     left = np.flatnonzero(own == first)
     right = np.flatnonzero(own == second)
-    linked = shared_pivots(pivots[left], pivots[right], table["pivot"][0].as_py(), least)
+    linked = rows[left] @ rows[right].T >= COSINE
+    if first == second:
+        np.fill_diagonal(linked, False)
+    # Few vectors have a near one, so pivots are compared for those only.
     some, others = linked.any(1), linked.any(0)
     left, right, linked = left[some], right[others], linked[np.ix_(some, others)]
-    linked &= rows[left] @ rows[right].T >= COSINE
-    if first == second:
-        linked &= left[:, None] != right
+    if linked.size:
+        linked &= shared_pivots(pivots[left], pivots[right], table["pivot"][0].as_py(), least)
     found = np.zeros(len(ids), np.int64)
     found[left] += linked @ copies[right]
     if first != second:
