@@ -126,6 +126,14 @@ def test_pivots_are_compared_for_near_vectors_only(monkeypatch):
     assert given == [(2, 2)]
 
 
+def test_each_vector_is_stored_once_with_its_pivots(spark, monkeypatch):
+    written, keep = {}, vector_links.stored
+    monkeypatch.setattr(vector_links, "stored", lambda df, name: written.setdefault(name, keep(df, name)))
+    vectors = np.random.default_rng(7).normal(size=(30, 8)).tolist()
+    assert vector_links.link_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")).count() == 30
+    assert {name: df.count() for name, df in written.items() if "vector" in df.columns} == {"vectors": 30, "described-vectors": 30}
+
+
 def test_the_only_two_vectors_link(spark):
     rows = vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id bigint, embedding array<double>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(1, 1, 1, True), (2, 1, 1, False)}

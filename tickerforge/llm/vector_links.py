Vector links: store each vector once, not once per pivot (op4_vector_links)

Symptom: The stored inverted lists took eight times the rows of the vectors, each row with the whole vector.
Evidence: Over 51,282 vectors the event log shows 410,256 rows written and read twice; 1,158,912 rows read in all.
Fix: Vectors are stored once with all their pivots, and the lists are made from them on reading.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 288 -> 227 s, shuffle 0.36 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3331 -> 1450 s, shuffle 3.40 -> 3.14 GB, spill 22.47 -> 23.01 GB, read 2.20 -> 2.02 GB, longest task 87 -> 34 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -110,7 +110,7 @@ def link_vectors(embeddings: DataFrame, pivots: int = PIVOTS) -> DataFrame:
     sample = vectors.where(F.size("vector") == size).orderBy(F.xxhash64("id")).limit(pivots * SAMPLED).select("vector").toArrow()
     sample = sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     points = spread_points(sample / np.linalg.norm(sample, axis=1, keepdims=True), pivots)
-    lists = stored(describe(vectors, points).withColumn("pivot", F.explode("pivots")), "inverted-lists")
+    lists = stored(describe(vectors, points), "described-vectors").withColumn("pivot", F.explode("pivots"))
     parts = lists.groupBy("pivot").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     pair = lambda i: F.struct(F.least("own", i).alias("part"), F.greatest("own", i).alias("other"))
     tasks = (lists.join(parts, "pivot").withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
