@@ -134,6 +134,18 @@ def test_each_vector_is_stored_once_with_its_pivots(spark, monkeypatch):
     assert {name: df.count() for name, df in written.items() if "vector" in df.columns} == {"vectors": 30, "described-vectors": 30}
 
 
+def test_vector_links_with_repeated_ids_and_signed_zeros(spark):
+    """Rows 1 and 2 are equal but for the sign of a zero. Id 5 has two different vectors, the first near to id 6."""
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, -0.0, 0.0]), (5, [0.0, 1.0, 0.0]), (5, [0.0, 0.0, 1.0]), (6, [0.0, 1.0, 0.1]), (7, [-1.0, 0.0, 0.0]),
+            (None, [1.0, 0.0, 0.0]), (8, None), (9, []), (10, [0.0, 0.0, 0.0])]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 1, 1, True), (2, 1, 1, False), (5, 1, 5, True), (5, 1, 5, True), (6, 1, 5, False), (7, 0, 7, True),
+        (None, 0, None, None), (8, 0, 8, True), (9, 0, 9, True), (10, 0, 10, True)], key=str)
+    joined = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+    assert "(hash#" in joined[0].split("=")[0]
+
+
 def test_the_only_two_vectors_link(spark):
     rows = vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id bigint, embedding array<double>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(1, 1, 1, True), (2, 1, 1, False)}

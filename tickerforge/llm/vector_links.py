Vector links: join results by a hash first, and only those with links (op4_vector_links)

Symptom: Bringing the results back to the rows of the table was the largest cost left in the JVM.
Evidence: The event log shows 4 CPU seconds in the stage of the last join over 51,282 vectors. Its plan sorts both sides by a function of the whole vector, which is worked out again for each comparison.
Fix: A hash of the vector is the first join key, so the vectors themselves are compared only when hashes are equal. Vectors without a link are left out, since their rows get the same values by default.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 288 -> 227 s, shuffle 0.36 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 3331 -> 1450 s, shuffle 3.40 -> 3.14 GB, spill 22.47 -> 23.01 GB, read 2.20 -> 2.02 GB, longest task 87 -> 34 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.30 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -123,10 +123,13 @@ def link_vectors(embeddings: DataFrame, pivots: int = PIVOTS) -> DataFrame:
 
     found = stored(tasks.groupBy("pivot", "part", "other").applyInArrow(join, "id bigint, links bigint, first bigint"), "links")
     groups = components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    # Vectors without a link keep the defaults below. The hash comes first in the join, since arrays are slow to sort.
     known = (vectors.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-             .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    rows = embeddings.select("vec_id", F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("vector"))
-    return (rows.join(known, "vector", "left")
+             .select(F.xxhash64("vector").alias("hash"), "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                     F.coalesce("component", "id").alias("component_id")).where("n_links > 0"))
+    rows = (embeddings.select("vec_id", F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("vector"))
+            .withColumn("hash", F.xxhash64("vector")))
+    return (rows.join(known, ["hash", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
